@@ -22,18 +22,16 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     shuffle; a key that holds a large share of all rows never lands whole in one
     task. Rows tying on `order` must be identical (copies), so ties are harmless.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(
         *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
         F.struct(*[F.col(c) for c in rest]).alias("_row"),
     )
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(packed).alias("_last"))
-        .select(*[F.col(k) for k in keys], *[F.col(f"_last._row.{c}").alias(c) for c in rest])
-        .select(*df.columns)
-    )
+    unpacked = {k: F.col(k) for k in keys}
+    unpacked.update({c: F.col(f"_last._o{i}") for i, c in enumerate(order) if c not in keys})
+    unpacked.update({c: F.col(f"_last._row.{c}") for c in rest})
+    return df.groupBy(*keys).agg(F.max(packed).alias("_last")).select(*[unpacked[c].alias(c) for c in df.columns])
 
 
 def sequence_rows(df: DataFrame, order: Sequence[str | Column], name: str = "seq") -> DataFrame:

@@ -25,7 +25,7 @@ from flightlake.operators.ordering import keep_last
 from flightlake.session import run_folder
 from flightlake.sinks import store as K
 from flightlake.sources import reference as SR
-from flightlake.sources.snapshots import decode_state_vectors
+from flightlake.sources import snapshots as SS
 from flightlake.sources.tables import landed_table, stream_landed_table
 from flightlake.streaming import feeds
 
@@ -238,16 +238,16 @@ def route_airport_check(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- snapshots and captures
 
-def decode_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def decode_state_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Typed vectors of every accepted snapshot; rejected snapshots are written to a quarantine table."""
-    vectors, rejects = decode_state_vectors(_t(spark, root, "snapshots"))
+    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots"))
     rejects.write.parquet(f"{run_folder(spark, 'decode_state_vectors')}/quarantine")
     return vectors
 
 
 def quarantine_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots that cannot be decoded, with the reason, written to a quarantine table and read back."""
-    _, rejects = decode_state_vectors(_t(spark, root, "snapshots"))
+    _, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots"))
     out = f"{run_folder(spark, 'quarantine_snapshots')}/quarantine"
     rejects.write.parquet(out)
     return spark.read.parquet(out)
@@ -282,7 +282,7 @@ def capture_box_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _decode_or_fail(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    vectors, rejects = decode_state_vectors(snapshots, keep)
+    vectors, rejects = SS.decode_state_vectors(snapshots, keep)
     bad = rejects.limit(1).collect()
     if bad:
         raise RejectedCapture(f"capture {bad[0]['snapshot_id']} rejected: {bad[0]['reason']}")
@@ -326,7 +326,7 @@ def extract_around(spark: SparkSession, root: str) -> DataFrame:
     resolved.where(~F.col("hit")).write.parquet(f"{out}/to_fetch")
     chosen_ids = resolved.where("hit").select("snapshot_id").distinct()
     chosen = snapshots.join(chosen_ids, "snapshot_id", "left_semi").select("snapshot_id", "payload")
-    vectors, rejects = decode_state_vectors(chosen)
+    vectors, rejects = SS.decode_state_vectors(chosen)
     rejects.write.parquet(f"{out}/rejected_captures")
     pairs = resolved.where("hit").select("site_id", "snapshot_id")
     return pairs.join(vectors, "snapshot_id").select("site_id", "snapshot_id", "pos", *schemas.RAW_VECTOR_NAMES)
@@ -340,7 +340,7 @@ def extract_world(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def _snapshot_history_rows(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
-    vectors, rejects = decode_state_vectors(_t(spark, root, "snapshots").select("snapshot_id", "fetched_at", "payload"))
+    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots").select("snapshot_id", "fetched_at", "payload"))
     rejects.write.mode("overwrite").parquet(quarantine)
     cleaned = V.transform_vectors(vectors, _t(spark, root, "airline_list"), keep=("snapshot_id", "pos"))
     rows = K.history_rows(cleaned, order=("snapshot_id", "pos"))

@@ -20,30 +20,62 @@ from flightlake.operators.ordering import keep_last, sequence_rows
 INPUT_ORDER = ["_file", "_block", "_row"]
 
 
+def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """Header names of every tab-separated file under `path`, grouped: layout -> files with that layout.
+
+    The header is the first line of each file (the first row of the split that
+    starts the file). Only one short row per file reaches the driver.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    )
+    heads = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "row").alias("header")).collect()
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for r in heads:
+        layouts.setdefault(tuple(r["header"].split("\t")), []).append(r["file"])
+    return layouts
+
+
 def read_tsv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
     """Read tab-separated files under `path` by header name, all values text, in input order.
 
+    Files may order their columns differently: each file binds by its own
+    header (Spark's CSV reader would apply the first file's header to all), so
+    files are grouped by header layout and each group is read on its own.
     Returns the `header` columns plus _file, _block, _row (input order). A file
-    without one of the header names fails analysis.
+    lacking one of the header names fails.
     """
-    raw = (
-        spark.read.option("sep", "\t")
-        .option("header", "true")
-        .option("inferSchema", "false")
-        .option("encoding", "UTF-8")
-        .option("recursiveFileLookup", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    missing = [h for h in header if h not in raw.columns]
-    if missing:
-        raise ValueError(f"{path}: header lacks {missing}; found {raw.columns}")
-    return raw.select(
-        *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(h) for h in header],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    parts = []
+    for layout, files in sorted(file_headers(spark, path).items()):
+        missing = [h for h in header if h not in layout]
+        if missing:
+            raise ValueError(f"{files[0]}: header lacks {missing}; found {list(layout)}")
+        raw = (
+            spark.read.option("sep", "\t")
+            .option("header", "true")
+            .option("inferSchema", "false")
+            .option("encoding", "UTF-8")
+            .option("mode", "PERMISSIVE")
+            .csv(files)
+        )
+        parts.append(
+            raw.select(
+                *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(h) for h in header],
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_row"),
+            )
+        )
+    if not parts:
+        schema = ", ".join(f"`{h}` string" for h in header) + ", _file string, _block bigint, _row bigint"
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _last_per_id(df: DataFrame, id_col: str, order: list[str]) -> DataFrame:
