@@ -240,7 +240,7 @@ def route_airport_check(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_state_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Typed vectors of every accepted snapshot; rejected snapshots are written to a quarantine table."""
-    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots"))
+    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots"), reuse=True)
     rejects.write.parquet(f"{run_folder(spark, 'decode_state_vectors')}/quarantine")
     return vectors
 
@@ -282,7 +282,7 @@ def capture_box_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _decode_or_fail(snapshots: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    vectors, rejects = SS.decode_state_vectors(snapshots, keep)
+    vectors, rejects = SS.decode_state_vectors(snapshots, keep, reuse=True)
     bad = rejects.limit(1).collect()
     if bad:
         raise RejectedCapture(f"capture {bad[0]['snapshot_id']} rejected: {bad[0]['reason']}")
@@ -326,7 +326,7 @@ def extract_around(spark: SparkSession, root: str) -> DataFrame:
     resolved.where(~F.col("hit")).write.parquet(f"{out}/to_fetch")
     chosen_ids = resolved.where("hit").select("snapshot_id").distinct()
     chosen = snapshots.join(chosen_ids, "snapshot_id", "left_semi").select("snapshot_id", "payload")
-    vectors, rejects = SS.decode_state_vectors(chosen)
+    vectors, rejects = SS.decode_state_vectors(chosen, reuse=True)
     rejects.write.parquet(f"{out}/rejected_captures")
     pairs = resolved.where("hit").select("site_id", "snapshot_id")
     return pairs.join(vectors, "snapshot_id").select("site_id", "snapshot_id", "pos", *schemas.RAW_VECTOR_NAMES)
@@ -340,7 +340,7 @@ def extract_world(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 def _snapshot_history_rows(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
-    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots").select("snapshot_id", "fetched_at", "payload"))
+    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots").select("snapshot_id", "fetched_at", "payload"), reuse=True)
     rejects.write.mode("overwrite").parquet(quarantine)
     cleaned = V.transform_vectors(vectors, _t(spark, root, "airline_list"), keep=("snapshot_id", "pos"))
     rows = K.history_rows(cleaned, order=("snapshot_id", "pos"))
@@ -350,7 +350,6 @@ def _snapshot_history_rows(spark: SparkSession, root: str, quarantine: str) -> D
 def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
     """The vector history rebuilt in one batch from every landed snapshot, replacing the stored one."""
     store = run_folder(spark, "rebuild_history")
-    K.ensure_tables(spark, store)
     rows = _snapshot_history_rows(spark, root, f"{store}/snapshot_quarantine")
     rows.write.mode("overwrite").partitionBy("contact_date").parquet(K.table_path(store, "aircraft_vector"))
     return K.read_history(spark, store)
@@ -398,16 +397,12 @@ def run_etl(spark: SparkSession, root: str, store: str | None = None) -> DataFra
     vector history.
     """
     store = store or run_folder(spark, "run_etl")
-    raw = extract_default_area(spark, root).persist()
-    try:
-        raw.count()
-        K.ensure_tables(spark, store)
-        bundle = SR.landed_reference_data(_t(spark, root, "route_list"), _t(spark, root, "airline_list"), _t(spark, root, "airport_list"))
-        K.replace_reference_data(bundle, store)
-        cleaned = V.transform_vectors(raw, _t(spark, root, "airline_list"), keep=("snapshot_id", "pos"))
-        K.upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
-    finally:
-        raw.unpersist()
+    raw = extract_default_area(spark, root)
+    K.ensure_tables(spark, store)
+    bundle = SR.landed_reference_data(_t(spark, root, "route_list"), _t(spark, root, "airline_list"), _t(spark, root, "airport_list"))
+    K.replace_reference_data(bundle, store, counts=False)
+    cleaned = V.transform_vectors(raw, _t(spark, root, "airline_list"), keep=("snapshot_id", "pos"))
+    K.upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
     return K.read_history(spark, store)
 
 

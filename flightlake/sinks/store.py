@@ -130,20 +130,22 @@ def replace_routes(routes: DataFrame, root: str) -> DataFrame:
     return _replace(route_rows(routes), root, "route")
 
 
-def replace_reference_data(bundle, root: str) -> DataFrame:
+def replace_reference_data(bundle, root: str, counts: bool = True) -> DataFrame | None:
     """Replace route, then airport, then airline, each on its own; equipment is untouched.
 
-    Returns one row per table written with its row count after the load.
+    Returns one row per table written with its row count after the load (or
+    nothing when `counts` is off).
     """
     spark = bundle.routes.sparkSession
-    counts = []
+    written = []
     for name, load, rows in (
         ("route", replace_routes, bundle.routes),
         ("airport", replace_airports, bundle.airports),
         ("airline", replace_airlines, bundle.airlines),
     ):
-        counts.append((name, load(rows, root).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        stored = load(rows, root)
+        written.append((name, stored.count() if counts else None))
+    return spark.createDataFrame(written, "table_name string, row_count bigint") if counts else None
 
 
 def check_columns(df: DataFrame, expected: Sequence[str], what: str) -> None:

@@ -91,20 +91,16 @@ def ingest_incremental(snapshots: DataFrame, airlines: DataFrame, store: str, qu
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            vectors, rejects = decode_state_vectors(batch.select("snapshot_id", "payload"))
-            (
-                rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
-                .to(QUARANTINE_REASONS)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(quarantine)
-            )
-            cleaned = transform_vectors(vectors, airlines, keep=("snapshot_id", "pos"))
-            upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
-        finally:
-            batch.unpersist()
+        vectors, rejects = decode_state_vectors(batch.select("snapshot_id", "payload"), reuse=True)
+        (
+            rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .to(QUARANTINE_REASONS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(quarantine)
+        )
+        cleaned = transform_vectors(vectors, airlines, keep=("snapshot_id", "pos"))
+        upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
 
     return _start(snapshots.writeStream.foreachBatch(merge), checkpoint, available_now)
