@@ -14,8 +14,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlake import schemas
+from flightlake.functions import utc_date
 from flightlake.operators import areas as A
 from flightlake.operators import captures as C
 from flightlake.operators import reference as R
@@ -381,11 +383,21 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The history after merging the cleaned feed one UTC feed day at a time, in arrival order."""
     store = run_folder(spark, "upsert_vectors")
     K.ensure_tables(spark, store)
-    cleaned = transform_vectors(spark, root)
+    # Stage the cleaned feed once, by feed day, and learn every day's touched
+    # contact dates in the same pass over the stage; each merge is then one job.
+    staged_path = f"{store}/staged_batches"
     feed_day = F.regexp_extract(F.col("feed_file"), r"(\d{4}-\d{2}-\d{2})", 1)
-    days = sorted(r[0] for r in cleaned.select(feed_day.alias("d")).distinct().collect())
-    for day in days:
-        K.upsert_vectors(cleaned.where(feed_day == day), store)
+    transform_vectors(spark, root).withColumn("_feed_day", feed_day).write.partitionBy("_feed_day").parquet(staged_path)
+    staged = spark.read.schema(T.StructType(schemas.CLEANED_STAGED.fields + [T.StructField("_feed_day", T.StringType())])).parquet(staged_path)
+    touched = {
+        r["_feed_day"]: r["dates"]
+        for r in staged.where(F.col("icao").isNotNull() & F.col("last_contact").isNotNull())
+        .groupBy("_feed_day")
+        .agg(F.collect_set(utc_date(F.col("last_contact"))).alias("dates"))
+        .collect()
+    }
+    for day in sorted(touched):
+        K.upsert_vectors(staged.where(F.col("_feed_day") == day).drop("_feed_day"), store, touched=touched[day])
     return K.read_history(spark, store)
 
 
@@ -458,7 +470,7 @@ def stream_area_watch(spark: SparkSession, root: str) -> DataFrame:
     work = run_folder(spark, "stream_area_watch")
     areas, _ = A.site_boxes(_sites(spark, root))
     watch = f"{work}/watch"
-    spark.createDataFrame([], feeds.WATCH).write.partitionBy("contact_date").parquet(watch)
+    K.empty_frame(spark, feeds.WATCH).write.partitionBy("contact_date").parquet(watch)
     q = feeds.stream_area_watch(stream_landed_table(spark, root, "state_vectors"), areas, _t(spark, root, "airline_list"), watch, f"{work}/_checkpoint")
     q.awaitTermination()
     return spark.read.schema(feeds.WATCH).parquet(watch).select(*feeds.WATCH_COLUMNS)

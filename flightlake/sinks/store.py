@@ -48,6 +48,11 @@ def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
         raise
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of `schema`, built in the JVM (no Python rows to serialize)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table read back with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
@@ -60,7 +65,7 @@ def ensure_tables(spark: SparkSession, root: str) -> list[str]:
         path = table_path(root, name)
         if _exists(spark, path, schema):
             continue
-        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+        writer = empty_frame(spark, schema).write.mode("errorifexists")
         if name in PARTITIONS:
             writer = writer.partitionBy(*PARTITIONS[name])
         writer.parquet(path)
@@ -168,19 +173,25 @@ def stage_dataset(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def upsert(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str], partition: str) -> list:
+def upsert(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str], partition: str, touched: Sequence | None = None) -> list:
     """Insert or replace whole rows of `batch` into the table at `path`, by key.
 
     Among all arrivals of a key the row with the greatest `order` is stored, so
     merging is idempotent and does not depend on how rows are split into
     batches. Only the `partition` values the batch touches are read and
     rewritten (dynamic partition overwrite); the partition must derive from the
-    key so a key never moves. Returns the touched partition values.
+    key so a key never moves. Callers that already know the touched values
+    (for example from a staged batch) pass them as `touched`, which makes the
+    merge a single job. Returns the touched partition values.
     """
     spark = batch.sparkSession
-    deduped = keep_last(batch.select(*schema.names), keys, order).persist()
+    deduped = keep_last(batch.select(*schema.names), keys, order)
+    if touched is None:
+        deduped = deduped.persist()
     try:
-        touched = [r[0] for r in deduped.select(partition).distinct().collect()]
+        if touched is None:
+            touched = [r[0] for r in deduped.select(partition).distinct().collect()]
+        touched = [t for t in touched if t is not None]
         if not touched:
             return []
         old = spark.read.schema(schema).parquet(path).where(F.col(partition).isin(touched))
@@ -214,10 +225,10 @@ def history_rows(cleaned: DataFrame, order: Sequence[str] = ("feed_file", "feed_
     )
 
 
-def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos")) -> list:
+def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos"), touched: Sequence | None = None) -> list:
     """Merge cleaned, tagged vectors into the history by (icao, last_contact); returns touched dates."""
     rows = history_rows(cleaned, order)
-    return upsert(rows, table_path(root, "aircraft_vector"), schemas.HISTORY, schemas.HISTORY_KEY, ["src_file", "src_pos"], "contact_date")
+    return upsert(rows, table_path(root, "aircraft_vector"), schemas.HISTORY, schemas.HISTORY_KEY, ["src_file", "src_pos"], "contact_date", touched)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -70,8 +70,12 @@ def read_tsv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
             )
         )
     if not parts:
-        schema = ", ".join(f"`{h}` string" for h in header) + ", _file string, _block bigint, _row bigint"
-        return spark.createDataFrame([], schema)
+        return spark.range(0).select(
+            *[F.lit(None).cast("string").alias(h) for h in header],
+            F.lit(None).cast("string").alias("_file"),
+            F.lit(None).cast("bigint").alias("_block"),
+            F.lit(None).cast("bigint").alias("_row"),
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
