@@ -36,19 +36,23 @@ def daily_traffic(near: DataFrame, key: str = "site_id") -> DataFrame:
     )
 
 
-def approx_daily_traffic(raw: DataFrame, areas: DataFrame, key: str = "site_id", rsd: float = 0.01) -> DataFrame:
-    """Per area and UTC day with a positioned vector inside: approximate distinct icao24 (HyperLogLog++).
+def approx_daily_traffic(raw: DataFrame, areas: DataFrame, key: str = "site_id", lg_config_k: int = 14) -> DataFrame:
+    """Per area and UTC day with a positioned vector inside: approximate distinct icao24.
 
-    The groups are exact; only the count is estimated, with relative standard
-    deviation `rsd`, and it is never below 1.
+    Uses DataSketches HLL sketches (2^lg_config_k buckets, about 0.8% relative
+    error at the default). Small sets are kept as exact coupon lists, so a day
+    with a handful of aircraft is counted exactly rather than suffering a
+    bucket collision. Sketches merge map-side, so a busy site never gathers its
+    rows in one task. The groups are exact; only the count is estimated, and it
+    is never below 1.
     """
     positioned = drop_unpositioned(raw.select("icao24", "last_contact", "latitude", "longitude"))
     inside = join_areas(positioned, areas.select(key, "lat_min", "lat_max", "lon_min", "lon_max"))
     return (
         inside.withColumn("contact_date", utc_date(F.col("last_contact")))
         .groupBy(key, "contact_date")
-        .agg(F.approx_count_distinct("icao24", rsd).alias("_est"))
-        .select(key, "contact_date", F.greatest(F.col("_est"), F.lit(1)).cast("bigint").alias("aircraft_estimate"))
+        .agg(F.hll_sketch_agg("icao24", lg_config_k).alias("_sketch"))
+        .select(key, "contact_date", F.greatest(F.hll_sketch_estimate("_sketch"), F.lit(1)).cast("bigint").alias("aircraft_estimate"))
     )
 
 
