@@ -20,6 +20,7 @@ from flightlake import schemas
 from flightlake.functions import utc_date
 from flightlake.operators import areas as A
 from flightlake.operators import captures as C
+from flightlake.operators import flights as FL
 from flightlake.operators import reference as R
 from flightlake.operators import traffic as TR
 from flightlake.operators import vectors as V
@@ -181,6 +182,13 @@ def site_traffic_approx(spark: SparkSession, root: str) -> DataFrame:
     return TR.approx_daily_traffic(_t(spark, root, "state_vectors"), areas)
 
 
+def flight_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Every aircraft's history split into flights at gaps of more than 20 minutes between contacts."""
+    cleaned = transform_vectors(spark, root)
+    history = keep_last(cleaned, schemas.HISTORY_KEY, ["feed_file", "feed_pos"])
+    return FL.flight_segments(history)
+
+
 def airline_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Distinct aircraft and stored contacts per airline code and UTC day of the history."""
     cleaned = transform_vectors(spark, root)

@@ -117,3 +117,21 @@ def test_area_filter_reaches_the_scan(spark):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(latitude,37.152942091)" in plan and "LessThanOrEqual(longitude,-75.134742429)" in plan
+
+
+def test_flight_segments_split_at_gaps_across_hours(spark):
+    from flightlake.operators.flights import flight_segments
+
+    # invented contacts of one aircraft: a flight crossing an hour boundary, a gap, then a second flight
+    times = [3500, 3590, 3700, 4000, 4000 + 1200, 4000 + 2401, 4000 + 2410, 90000]
+    pts = spark.createDataFrame(
+        [("a", t, f"C{i}", None, 1.0 * i, 2.0, 100.0 * i) for i, t in enumerate(times)] + [("b", 3600, None, None, 0.0, 0.0, None)],
+        "icao string, last_contact long, callsign string, airline string, latitude double, longitude double, baro_altitude double",
+    )
+    got = sorted((r.icao, r.segment, r.first_contact, r.last_contact, r.contacts, r.callsign) for r in flight_segments(pts).collect())
+    assert got == [
+        ("a", 1, 3500, 5200, 5, "C0"),
+        ("a", 2, 6401, 6410, 2, "C5"),
+        ("a", 3, 90000, 90000, 1, "C7"),
+        ("b", 1, 3600, 3600, 1, None),
+    ]
