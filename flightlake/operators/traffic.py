@@ -63,3 +63,21 @@ def airline_daily_activity(history: DataFrame) -> DataFrame:
         .groupBy("airline", "contact_date")
         .agg(F.count_distinct("icao").alias("aircraft"), F.count(F.lit(1)).alias("contacts"))
     )
+
+
+def hourly_load(near: DataFrame, key: str = "airport_id") -> DataFrame:
+    """Per area and UTC hour: distinct aircraft seen on the ground and airborne, and contacts.
+
+    `near` has one row per (area, icao, last_contact), as aircraft_near_areas
+    returns. An aircraft seen both on the ground and airborne in the hour counts
+    in both columns; a NULL on_ground counts in neither.
+    """
+    return (
+        near.withColumn("hour_start", F.timestamp_seconds(F.floor(F.col("last_contact") / 3600) * 3600))
+        .groupBy(key, "hour_start")
+        .agg(
+            F.count_distinct(F.when(F.col("on_ground"), F.col("icao"))).alias("on_ground"),
+            F.count_distinct(F.when(~F.col("on_ground"), F.col("icao"))).alias("airborne"),
+            F.count(F.lit(1)).alias("contacts"),
+        )
+    )

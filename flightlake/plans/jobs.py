@@ -171,6 +171,11 @@ def aircraft_near_airports(spark: SparkSession, root: str, radius_km: float = 10
     return TR.aircraft_near_areas(_t(spark, root, "state_vectors"), areas, _t(spark, root, "airline_list"), key="airport_id")
 
 
+def airport_hourly_load(spark: SparkSession, root: str, radius_km: float = 10.0) -> DataFrame:
+    """Aircraft on the ground and airborne within a small box of every airport, per UTC hour."""
+    return TR.hourly_load(aircraft_near_airports(spark, root, radius_km))
+
+
 def site_traffic_daily(spark: SparkSession, root: str) -> DataFrame:
     """Distinct aircraft and contacts per valid site and UTC day."""
     return TR.daily_traffic(aircraft_near_sites(spark, root))
