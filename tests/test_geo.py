@@ -64,3 +64,10 @@ def test_range_join_matches_nested_loop(spark):
     assert grid == loop
     unbroadcast = sorted((r.site_id, r.id) for r in A.join_areas(pts, areas, cell_deg=2.0, broadcast_limit=0).collect())
     assert unbroadcast == loop
+
+
+def test_strict_validation_fails_on_an_invalid_site(spark):
+    ok = _sites(spark, [(1, "ok", 10.0, 10.0, 1.0)])
+    assert A.validate_positions(ok, strict=True).count() == 1
+    with pytest.raises(Exception):
+        A.validate_positions(_sites(spark, [(1, "ok", 10.0, 10.0, 1.0), (2, "bad", 91.0, 10.0, 1.0)]), strict=True).collect()
