@@ -17,21 +17,14 @@ from flightlake.session import shared_root
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the row with the greatest `order` values.
 
-    Implemented as an aggregation of max(struct(order..., row)) rather than a
-    window, so the partial aggregate collapses each key map-side before the
-    shuffle; a key that holds a large share of all rows never lands whole in one
-    task. Rows tying on `order` must be identical (copies), so ties are harmless.
+    Written as row_number() == 1 over the key, which Spark plans with a partial
+    WindowGroupLimit before the shuffle: every map task keeps only its latest
+    row per key, so a key that holds a large share of all rows arrives at its
+    reducer as at most one row per map task, never whole. Rows tying on `order`
+    must be identical (copies), so ties are harmless.
     """
-    keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(c) for c in rest]).alias("_row"),
-    )
-    unpacked = {k: F.col(k) for k in keys}
-    unpacked.update({c: F.col(f"_last._o{i}") for i, c in enumerate(order) if c not in keys})
-    unpacked.update({c: F.col(f"_last._row.{c}") for c in rest})
-    return df.groupBy(*keys).agg(F.max(packed).alias("_last")).select(*[unpacked[c].alias(c) for c in df.columns])
+    latest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def sequence_rows(df: DataFrame, order: Sequence[str | Column], name: str = "seq") -> DataFrame:
