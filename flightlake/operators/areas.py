@@ -127,18 +127,30 @@ def area_cells(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFram
     )
 
 
-def join_areas(vectors: DataFrame, areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, broadcast_limit: int | None = BROADCAST_AREA_CELLS) -> DataFrame:
+def area_index(areas: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, broadcast_limit: int | None = BROADCAST_AREA_CELLS) -> DataFrame:
+    """The areas expanded to grid cells, marked for broadcast when the cell count is within `broadcast_limit`.
+
+    Build it once and pass it to join_areas as `cells` when the same areas
+    are joined repeatedly, as in a stream's micro-batches.
+    """
+    cells = area_cells(areas, cell_deg)
+    if broadcast_limit is not None and cells.count() <= broadcast_limit:
+        cells = F.broadcast(cells)
+    return cells
+
+
+def join_areas(vectors: DataFrame, areas: DataFrame | None = None, cell_deg: float = DEFAULT_CELL_DEG, broadcast_limit: int | None = BROADCAST_AREA_CELLS, cells: DataFrame | None = None) -> DataFrame:
     """All (area, vector) pairs with the vector inside the area's box, edges included.
 
     `areas` carries its key columns and lat_min, lat_max, lon_min, lon_max and
     must hold valid (finite, in-range) boxes. Vectors with a NULL or NaN
     coordinate match nothing. The expanded area table is broadcast only after
     counting it against `broadcast_limit`; above that both sides shuffle on the
-    cell key and adaptive execution splits hot cells.
+    cell key and adaptive execution splits hot cells. A prebuilt `cells`
+    (area_index, built with the same `cell_deg`) replaces `areas`.
     """
-    cells = area_cells(areas, cell_deg)
-    if broadcast_limit is not None and cells.count() <= broadcast_limit:
-        cells = F.broadcast(cells)
+    if cells is None:
+        cells = area_index(areas, cell_deg, broadcast_limit)
     lat, lon = F.col("latitude"), F.col("longitude")
     located = vectors.where(finite(lat) & finite(lon)).withColumn(
         "_cell", _cell(lat, cell_deg) * F.lit(1_000_000) + _cell(lon, cell_deg)

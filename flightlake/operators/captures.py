@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.functions import round_half_away
-from flightlake.operators.ordering import keep_last
 from flightlake.sources.snapshots import with_payload_check
 
 _KEY = ["_b0", "_b1", "_b2", "_b3"]

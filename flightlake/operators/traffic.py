@@ -13,15 +13,19 @@ from flightlake.operators.vectors import drop_unpositioned, transform_vectors
 NEAR_COLUMNS = ["icao", "last_contact", "callsign", "airline", "latitude", "longitude", "baro_altitude", "on_ground"]
 
 
-def aircraft_near_areas(raw: DataFrame, areas: DataFrame, airlines: DataFrame, key: str = "site_id", id_col: str = "airline_id", keep_order: bool = False) -> DataFrame:
+def aircraft_near_areas(raw: DataFrame, areas: DataFrame, airlines: DataFrame, key: str = "site_id", id_col: str = "airline_id", keep_order: bool = False, cells: DataFrame | None = None) -> DataFrame:
     """Cleaned, tagged aircraft inside each area's box, one row per (area, icao, last_contact).
 
     The row kept is the last arrival by (feed_file, feed_pos) among those inside
-    that area; `keep_order` also returns its feed_file and feed_pos. Vectors are cleaned and tagged once, before the range join, so
+    that area; `keep_order` also returns its feed_file and feed_pos, and a
+    prebuilt `cells` (area_index of `areas`) skips rebuilding the grid. Vectors are cleaned and tagged once, before the range join, so
     overlapping areas do not repeat that work.
     """
     cleaned = transform_vectors(raw, airlines, id_col=id_col)
-    inside = join_areas(cleaned, areas.select(key, "lat_min", "lat_max", "lon_min", "lon_max"))
+    if cells is None:
+        inside = join_areas(cleaned, areas.select(key, "lat_min", "lat_max", "lon_min", "lon_max"))
+    else:
+        inside = join_areas(cleaned, cells=cells)
     rows = inside.select(key, *NEAR_COLUMNS, "feed_file", "feed_pos")
     order = ["feed_file", "feed_pos"]
     return keep_last(rows, [key, "icao", "last_contact"], order).select(key, *NEAR_COLUMNS, *(order if keep_order else []))

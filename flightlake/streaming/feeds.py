@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightlake import schemas
 from flightlake.functions import utc_date
+from flightlake.operators.areas import area_index
 from flightlake.operators.traffic import NEAR_COLUMNS, aircraft_near_areas
 from flightlake.operators.vectors import quarantine_vectors, transform_vectors
 from flightlake.sinks.store import upsert, upsert_vectors
@@ -69,10 +70,14 @@ def stream_upsert_vectors(feed: DataFrame, airlines: DataFrame, store: str, chec
 
 
 def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the aircraft seen in every area's box: keyed upsert on (site_id, icao, last_contact)."""
+    """Maintain the aircraft seen in every area's box: keyed upsert on (site_id, icao, last_contact).
+
+    The areas' grid index is built and size-checked once, not per micro-batch.
+    """
+    cells = area_index(areas.select("site_id", "lat_min", "lat_max", "lon_min", "lon_max"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        near = aircraft_near_areas(batch, areas, airlines, keep_order=True)
+        near = aircraft_near_areas(batch, areas, airlines, keep_order=True, cells=cells)
         rows = (
             near.withColumn("contact_date", utc_date(F.col("last_contact")))
             .withColumnsRenamed({"feed_file": "src_file", "feed_pos": "src_pos"})
