@@ -362,9 +362,12 @@ def _snapshot_history_rows(spark: SparkSession, root: str, quarantine: str) -> D
     return keep_last(rows.select(*schemas.HISTORY.names), schemas.HISTORY_KEY, ["src_file", "src_pos"])
 
 
-def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
-    """The vector history rebuilt in one batch from every landed snapshot, replacing the stored one."""
-    store = run_folder(spark, "rebuild_history")
+def rebuild_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The vector history rebuilt in one batch from every landed snapshot, replacing the stored one.
+
+    `store` names the store whose history is replaced; by default a new one.
+    """
+    store = store or run_folder(spark, "rebuild_history")
     rows = _snapshot_history_rows(spark, root, f"{store}/snapshot_quarantine")
     rows.write.mode("overwrite").partitionBy("contact_date").parquet(K.table_path(store, "aircraft_vector"))
     return K.read_history(spark, store)

@@ -135,3 +135,28 @@ def test_flight_segments_split_at_gaps_across_hours(spark):
         ("a", 3, 90000, 90000, 1, "C7"),
         ("b", 1, 3600, 3600, 1, None),
     ]
+
+
+def test_hot_aircraft_holding_a_third_of_rows(spark):
+    from pyspark.sql import functions as F
+
+    from flightlake.operators.ordering import keep_last
+
+    # invented feed: aircraft "hot" holds a third of 3,000 rows, with repeated contact seconds
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.format_string("k%04d", F.col("id"))).alias("icao"),
+        (F.col("id") % 500).alias("last_contact"),
+        F.format_string("f%02d", F.col("id") % 7).alias("feed_file"),
+        F.col("id").cast("int").alias("feed_pos"),
+    )
+    got = sorted(map(tuple, keep_last(rows.repartition(8), ["icao", "last_contact"], ["feed_file", "feed_pos"]).collect()))
+    brute = {}
+    for r in rows.collect():
+        k = (r.icao, r.last_contact)
+        if k not in brute or (r.feed_file, r.feed_pos) > (brute[k].feed_file, brute[k].feed_pos):
+            brute[k] = r
+    assert got == sorted(map(tuple, brute.values()))
+    plan = keep_last(rows, ["icao"], ["last_contact"])._jdf.queryExecution().executedPlan().toString()
+    # the partial limit runs before the exchange, so a hot key is at most one row per map task
+    before_exchange = plan.split("Exchange", 1)[1]
+    assert "WindowGroupLimit" in before_exchange
