@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.functions import round_half_away
+from flightlake.session import shared_root
+from flightlake.sources.remote import fetch_snapshots
 from flightlake.sources.snapshots import with_payload_check
 
 _KEY = ["_b0", "_b1", "_b2", "_b3"]
@@ -133,3 +135,43 @@ def capture_box_check(snapshots: DataFrame) -> DataFrame:
         F.size(F.filter("_vectors", unpositioned)).cast("bigint").alias("unpositioned"),
         F.size(F.filter("_vectors", outside)).cast("bigint").alias("outside"),
     )
+
+
+def snapshots_for_areas(areas: DataFrame, captures_path: str, transport=None, offline: bool = True, capture: bool = True, key: str = "site_id", partitions: int | None = None) -> DataFrame:
+    """The snapshot for every area: replayed from its latest capture, else fetched (and landed).
+
+    `areas` carries `key` and lat_min, lat_max, lon_min, lon_max of valid
+    boxes. With `offline`, areas whose exact rounded box was captured are
+    replayed; the others, or every area without `offline`, are fetched once per
+    distinct box through `transport`. With `capture`, fetched snapshots are
+    landed in the capture table at `captures_path` (so the next run replays
+    them) and read back from it; without, they are checkpointed, since every
+    re-evaluation would fetch again. Returns (key, snapshot_id, payload).
+    """
+    spark = areas.sparkSession
+    shared_root(spark)
+    try:
+        captures = spark.read.schema(schemas.CAPTURES).parquet(captures_path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        captures = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CAPTURES.fields])
+    resolved = resolve_snapshots(areas, captures, key)
+    # Fix the decision before anything lands: a plan that read the capture table
+    # both before and after the append could reuse the stale scan for both.
+    to_fetch = (resolved.where(~F.col("hit")) if offline else resolved).select(key, *schemas.BOUNDS).checkpoint()
+    boxes = to_fetch.select(*schemas.BOUNDS).distinct()
+    if not boxes.limit(1).count():
+        return replay_payloads(resolved, captures, key).select(key, "snapshot_id", "payload")
+    if transport is None:
+        raise ValueError("some areas have no capture and no transport was given to fetch them")
+    fetched = fetch_snapshots(boxes, transport, partitions)
+    if capture:
+        landed = write_captures(fetched, captures_path)
+        return replay_payloads(resolve_snapshots(areas, landed, key), landed, key).select(key, "snapshot_id", "payload")
+    fetched = fetched.checkpoint()
+    wanted = to_fetch.select(key, *[F.col(b).alias(a) for a, b in zip(schemas.AREA_BOUNDS, schemas.BOUNDS)])
+    got = replay_payloads(resolve_snapshots(wanted, fetched, key), fetched, key).select(key, "snapshot_id", "payload")
+    if not offline:
+        return got
+    return replay_payloads(resolved, captures, key).select(key, "snapshot_id", "payload").unionByName(got)

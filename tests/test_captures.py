@@ -72,3 +72,31 @@ def test_fetch_snapshots_keeps_only_states(spark):
     assert by_world[True].payload == "[]"
     assert json.loads(by_world[False].payload)[0][0] == "abc123"
     assert len({r.snapshot_id for r in got}) == 2 and all(r.fetched_at is not None for r in got)
+
+
+class FailingService:
+    """Stand-in service that must not be called."""
+
+    def __call__(self, params):
+        raise AssertionError(f"unexpected fetch {params}")
+
+
+def test_snapshots_for_areas_replays_hits_and_lands_misses(spark, tmp):
+    other = (10.0, 11.0, 20.0, 21.0)
+    C.write_captures(_snaps(spark, [("landing/2024-03-01/capture-a.json", BOX, "[" + V.format(lon=-77, lat=38) + "]")]), f"{tmp}/cap")
+    areas = spark.createDataFrame([(1, *BOX), (2, *other), (3, *other)], "site_id long, lat_min double, lat_max double, lon_min double, lon_max double")
+    first = {r.site_id: r.snapshot_id for r in C.snapshots_for_areas(areas, f"{tmp}/cap", FakeService()).collect()}
+    assert first[1] == "landing/2024-03-01/capture-a.json"
+    assert first[2] == first[3] and first[2].startswith("landing/")
+    assert spark.read.parquet(f"{tmp}/cap").count() == 2  # the shared missing box was fetched once
+    # a second run replays everything and fetches nothing
+    again = {r.site_id: r.snapshot_id for r in C.snapshots_for_areas(areas, f"{tmp}/cap", FailingService()).collect()}
+    assert again == first
+
+
+def test_snapshots_for_areas_online_without_capture(spark, tmp):
+    C.write_captures(_snaps(spark, [("landing/2024-03-01/capture-a.json", BOX, "[]")]), f"{tmp}/cap")
+    areas = spark.createDataFrame([(1, *BOX)], "site_id long, lat_min double, lat_max double, lon_min double, lon_max double")
+    (r,) = C.snapshots_for_areas(areas, f"{tmp}/cap", FakeService(), offline=False, capture=False).collect()
+    assert r.snapshot_id != "landing/2024-03-01/capture-a.json" and json.loads(r.payload)[0][0] == "abc123"
+    assert spark.read.parquet(f"{tmp}/cap").count() == 1
