@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightlake import schemas
 from flightlake.functions import area_error, bounding_box, earth_radius, finite, normalized_bounds, parse_decimal_text, position_error
 from flightlake.operators.ordering import keep_last
-from flightlake.session import shared_root
+from flightlake.session import stage
 
 # Grid used by the range join, in degrees. A 200 km box spans about 4 x 5 cells.
 DEFAULT_CELL_DEG = 1.0
@@ -60,14 +60,13 @@ def validate_areas(boxes: DataFrame) -> DataFrame:
 def build_areas(sites: DataFrame, key: Sequence[str], radius_km=None, lat: str = "latitude", lon: str = "longitude") -> tuple[DataFrame, DataFrame]:
     """Build, validate and normalize boxes: (valid areas with bounds, invalid rows with their error).
 
-    The checked boxes are checkpointed to the shared folder: area tables are
+    The checked boxes are staged in the shared folder: area tables are
     small next to the feed, and cutting the lineage here keeps the box formulas
     from being inlined into every later join condition and filter.
     """
-    shared_root(sites.sparkSession)
     keys = [F.col(k) for k in key]
     checked = validate_areas(with_bounding_box(sites, radius_km, lat, lon))
-    checked = normalize_areas(checked).select(*keys, "error", *schemas.AREA_BOUNDS).checkpoint()
+    checked = stage(normalize_areas(checked).select(*keys, "error", *schemas.AREA_BOUNDS), "areas")
     valid = checked.where(F.col("error").isNull()).select(*keys, *schemas.AREA_BOUNDS)
     invalid = checked.where(F.col("error").isNotNull()).select(*keys, "error")
     return valid, invalid

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.functions import round_half_away
-from flightlake.session import shared_root
+from flightlake.session import stage
 from flightlake.sources.remote import fetch_snapshots
 from flightlake.sources.snapshots import with_payload_check
 
@@ -145,11 +145,10 @@ def snapshots_for_areas(areas: DataFrame, captures_path: str, transport=None, of
     replayed; the others, or every area without `offline`, are fetched once per
     distinct box through `transport`. With `capture`, fetched snapshots are
     landed in the capture table at `captures_path` (so the next run replays
-    them) and read back from it; without, they are checkpointed, since every
+    them) and read back from it; without, they are staged once, since every
     re-evaluation would fetch again. Returns (key, snapshot_id, payload).
     """
     spark = areas.sparkSession
-    shared_root(spark)
     try:
         captures = spark.read.schema(schemas.CAPTURES).parquet(captures_path)
     except Exception as e:
@@ -159,7 +158,7 @@ def snapshots_for_areas(areas: DataFrame, captures_path: str, transport=None, of
     resolved = resolve_snapshots(areas, captures, key)
     # Fix the decision before anything lands: a plan that read the capture table
     # both before and after the append could reuse the stale scan for both.
-    to_fetch = (resolved.where(~F.col("hit")) if offline else resolved).select(key, *schemas.BOUNDS).checkpoint()
+    to_fetch = stage((resolved.where(~F.col("hit")) if offline else resolved).select(key, *schemas.BOUNDS), "areas_to_fetch")
     boxes = to_fetch.select(*schemas.BOUNDS).distinct()
     if not boxes.limit(1).count():
         return replay_payloads(resolved, captures, key).select(key, "snapshot_id", "payload")
@@ -169,7 +168,7 @@ def snapshots_for_areas(areas: DataFrame, captures_path: str, transport=None, of
     if capture:
         landed = write_captures(fetched, captures_path)
         return replay_payloads(resolve_snapshots(areas, landed, key), landed, key).select(key, "snapshot_id", "payload")
-    fetched = fetched.checkpoint()
+    fetched = stage(fetched, "fetched_snapshots")
     wanted = to_fetch.select(key, *[F.col(b).alias(a) for a, b in zip(schemas.AREA_BOUNDS, schemas.BOUNDS)])
     got = replay_payloads(resolve_snapshots(wanted, fetched, key), fetched, key).select(key, "snapshot_id", "payload")
     if not offline:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.session import run_folder
+from flightlake.session import stage
 
 SEGMENT_GAP_S = 1200
 
@@ -26,11 +26,9 @@ def flight_segments(points: DataFrame, gap_s: int = SEGMENT_GAP_S) -> DataFrame:
     Segments are numbered 1, 2, ... per aircraft in time order.
     """
     t = F.col("last_contact")
-    spark = points.sparkSession
     # Four branches below read the points; stage them once as Parquet in the shared folder.
-    staged = f"{run_folder(spark, 'flight_segments')}/points"
-    points.select("icao", "last_contact", "callsign", "airline", "latitude", "longitude", "baro_altitude").write.parquet(staged)
-    pts = spark.read.parquet(staged).withColumn("_hour", F.floor(t / 3600))
+    cols = ["icao", "last_contact", "callsign", "airline", "latitude", "longitude", "baro_altitude"]
+    pts = stage(points.select(*cols), "flight_points").withColumn("_hour", F.floor(t / 3600))
     in_hour = Window.partitionBy("icao", "_hour").orderBy("last_contact")
     pts = pts.withColumn("_prev", F.lag("last_contact").over(in_hour)).withColumn("_rank", F.row_number().over(in_hour))
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlake.session import shared_root
+from flightlake.session import stage
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,18 +31,17 @@ def sequence_rows(df: DataFrame, order: Sequence[str | Column], name: str = "seq
     """Add `name` numbering rows 1..N without gaps in `order`, without a single-task window.
 
     Rows are range-partitioned and sorted on `order`, each row gets its partition
-    id and a position inside the partition, and the checkpointed result is joined
+    id and a position inside the partition, and the staged result is joined
     to the running total of the (few) per-partition counts. Ties keep an
     arbitrary but fixed order, which suits copies of the same line.
     """
-    shared_root(df.sparkSession)  # checkpoint() needs the shared folder set
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (
+    ranged = stage(
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
         .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_row", F.monotonically_increasing_id()),
+        "sequence",
     )
     per_part = ranged.groupBy("_part").agg(F.min("_row").alias("_row0"), F.count(F.lit(1)).alias("_n"))
     offsets = per_part.withColumn(

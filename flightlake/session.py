@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,3 +33,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of `job` under the shared root."""
     return f"{shared_root(spark)}/flightlake/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet into a new folder under the shared root and read it back.
+
+    Cuts the lineage with a columnar table on shared storage, so a result that
+    several later steps read is computed once and survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, name)}/stage"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -20,7 +20,7 @@ from flightlake.operators.areas import area_index
 from flightlake.operators.traffic import NEAR_COLUMNS, aircraft_near_areas
 from flightlake.operators.vectors import quarantine_vectors, transform_vectors
 from flightlake.sinks.store import upsert, upsert_vectors
-from flightlake.sources.snapshots import decode_state_vectors
+from flightlake.sources.snapshots import explode_vectors, spread, with_payload_check
 
 WATCH = T.StructType(
     [T.StructField("site_id", T.LongType())]
@@ -96,16 +96,21 @@ def ingest_incremental(snapshots: DataFrame, airlines: DataFrame, store: str, qu
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        vectors, rejects = decode_state_vectors(batch.select("snapshot_id", "payload"), reuse=True)
-        (
-            rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .to(QUARANTINE_REASONS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(quarantine)
-        )
-        cleaned = transform_vectors(vectors, airlines, keep=("snapshot_id", "pos"))
-        upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
+        # a micro-batch is bounded, so its parsed payloads are kept for its two outputs
+        parsed = with_payload_check(spread(batch.select("snapshot_id", "payload"))).persist()
+        try:
+            rejects = parsed.where(F.col("reason").isNotNull()).select("snapshot_id", "reason", "bad_vectors")
+            (
+                rejects.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .to(QUARANTINE_REASONS)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(quarantine)
+            )
+            cleaned = transform_vectors(explode_vectors(parsed, ["snapshot_id"]), airlines, keep=("snapshot_id", "pos"))
+            upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
+        finally:
+            parsed.unpersist()
 
     return _start(snapshots.writeStream.foreachBatch(merge), checkpoint, available_now)
