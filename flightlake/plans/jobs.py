@@ -305,12 +305,15 @@ def _decode_or_fail(snapshots: DataFrame, keep: list[str] | None = None) -> Data
 
 
 def _default_area(spark: SparkSession) -> DataFrame:
+    """The default watch box, computed and validated by Spark once, then carried as literals."""
     lat, lon, radius = V.DEFAULT_SITE
-    site = spark.createDataFrame([(0, lat, lon, radius)], "site_id long, latitude double, longitude double, radius_km double")
-    areas, invalid = A.site_boxes(site)
-    if invalid.limit(1).collect():
-        raise ValueError("the default watch area is invalid")
-    return areas
+    site = spark.range(1).select(
+        F.lit(0).cast("long").alias("site_id"), F.lit(lat).alias("latitude"), F.lit(lon).alias("longitude"), F.lit(radius).alias("radius_km")
+    )
+    box = A.normalize_areas(A.validate_areas(A.with_bounding_box(site))).select("error", *schemas.AREA_BOUNDS).first()
+    if box["error"] is not None:
+        raise ValueError(f"the default watch area is invalid: {box['error']}")
+    return spark.range(1).select(F.lit(0).cast("long").alias("site_id"), *[F.lit(box[b]).alias(b) for b in schemas.AREA_BOUNDS])
 
 
 def extract_default_area(spark: SparkSession, root: str) -> DataFrame:
