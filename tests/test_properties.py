@@ -42,8 +42,12 @@ ROW = st.tuples(st.sampled_from(["a", "A", "b"]), st.integers(0, 3), st.sampled_
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(ROW, min_size=1, max_size=60), parts=st.integers(1, 5))
 def test_keep_last_matches_brute_force_for_any_partitioning(spark, rows, parts):
-    # copies share (file, pos), so make the payload a function of the order columns
-    rows = [(k, t, f, p, None if v is None else hash((f, p)) % 10) for k, t, f, p, v in rows]
+    # rows tying on (file, pos) are copies, so the payload, NULL included, is a function of the order columns
+    def payload(f, p):
+        h = (ord(f[-1]) * 7 + p) % 11
+        return None if h % 4 == 0 else h
+
+    rows = [(k, t, f, p, payload(f, p)) for k, t, f, p, _ in rows]
     df = spark.createDataFrame(rows, "icao string, last_contact int, feed_file string, feed_pos int, v int").repartition(parts)
     got = sorted(map(tuple, keep_last(df, ["icao", "last_contact"], ["feed_file", "feed_pos"]).collect()))
     best = {}
