@@ -100,3 +100,14 @@ def test_snapshots_for_areas_online_without_capture(spark, tmp):
     (r,) = C.snapshots_for_areas(areas, f"{tmp}/cap", FakeService(), offline=False, capture=False).collect()
     assert r.snapshot_id != "landing/2024-03-01/capture-a.json" and json.loads(r.payload)[0][0] == "abc123"
     assert spark.read.parquet(f"{tmp}/cap").count() == 1
+
+
+def test_snapshots_for_areas_needs_a_transport_only_for_misses(spark, tmp):
+    import pytest
+
+    C.write_captures(_snaps(spark, [("landing/2024-03-01/capture-a.json", BOX, "[]")]), f"{tmp}/cap")
+    hit = spark.createDataFrame([(1, *BOX)], "site_id long, lat_min double, lat_max double, lon_min double, lon_max double")
+    assert [r.snapshot_id for r in C.snapshots_for_areas(hit, f"{tmp}/cap").collect()] == ["landing/2024-03-01/capture-a.json"]
+    miss = spark.createDataFrame([(2, 1.0, 2.0, 3.0, 4.0)], hit.schema)
+    with pytest.raises(ValueError):
+        C.snapshots_for_areas(miss, f"{tmp}/cap")
