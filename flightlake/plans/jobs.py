@@ -123,9 +123,9 @@ def normalize_areas(spark: SparkSession, root: str) -> DataFrame:
     return A.normalize_areas(A.with_bounding_box(_sites(spark, root))).select("site_id", *schemas.AREA_BOUNDS)
 
 
-def validate_positions(spark: SparkSession, root: str) -> DataFrame:
-    """The first invalid coordinate of every site, or NULL."""
-    return A.validate_positions(_sites(spark, root)).select("site_id", "error")
+def validate_positions(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """The first invalid coordinate of every site, or NULL; `strict` makes the job fail on any invalid site."""
+    return A.validate_positions(_sites(spark, root), strict=strict).select("site_id", "error")
 
 
 def validate_areas(spark: SparkSession, root: str) -> DataFrame:

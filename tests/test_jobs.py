@@ -61,3 +61,10 @@ def test_extract_fails_on_a_rejected_capture(spark, tmp):
         jobs.run_etl(spark, f"{tmp}/landed", store=f"{tmp}/store")
     with pytest.raises(Exception):
         spark.read.parquet(f"{tmp}/store/airline").count()
+
+
+def test_strict_site_validation_fails_the_job(spark):
+    root = data_dir("odd")
+    assert jobs.validate_positions(spark, root).where("error IS NOT NULL").count() > 0
+    with pytest.raises(Exception):
+        jobs.validate_positions(spark, root, strict=True).collect()
