@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from flightlake.session import stage
 
-ROLES = ("system", "user", "assistant")
+#: In order of preference among equally cheap repairs.
+ROLES = ("user", "assistant", "system")
 #: The role before a turn ("" at the start) -> the role that may follow.
 NEXT = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 STATES = ("", *ROLES)

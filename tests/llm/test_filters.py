@@ -59,7 +59,7 @@ def test_a_soft_failure_counts_only_on_a_distrusted_host(spark):
         ("Token = 'abcd.efgh'", [(0, 18, "assign")]),
         ("password: token: abcdefgh12", []),
         ("api_key=short AKIA0123456789AB x", [(14, 30, "access")]),
-        ("toKen=abcdefgh", []),  # U+212A in place of K is not a letter of the pattern
+        ("to\u212aen=abcdefgh", []),  # U+212A in place of K is not a letter of the pattern
         ("é " + "0a" * 16 + "Z", [(2, 34, "hex")]),
         ("secret=" + "f" * 32, [(0, 39, "assign"), (7, 39, "hex")]),
     ],

@@ -65,7 +65,7 @@ def _least(said: tuple) -> float:
     for roles in product(ROLES, repeat=len(said)):
         cost, before = 0.0, ""
         for was, role in zip(said, roles):
-            ways = [MERGE] * (before == role) + [INSERT * len(BETWEEN[before, role])] * ((before, role) in BETWEEN)
+            ways = [MERGE] * (before == role) + [INSERT * len(BETWEEN[pair]) for pair in [(before, role)] if pair in BETWEEN]
             cost, before = cost + min(ways, default=1e9) + RELABEL * (was != role), role
         best = min(best, cost)
     return best
