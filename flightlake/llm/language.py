@@ -25,7 +25,7 @@ HIDDEN = 8
 SAMPLE_TEXTS, SAMPLE_BYTES = 600, 512
 STEPS, BATCH, RATE = 250, 128, 0.02
 #: Windows read side by side.
-ROWS = 4096
+ROWS = 2048
 UNKNOWN = "und"
 
 
@@ -50,19 +50,30 @@ class Reader:
         }
 
     def read(self, data: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States after each step, (steps, rows, hidden), for bytes in (steps, rows)."""
-        w, h = self.weights, HIDDEN
-        out = np.empty((*data.shape, h), np.float32)
-        state = np.zeros((data.shape[1], h), np.float32)
+        """States after each step, (steps, hidden, rows), for bytes in (steps, rows).
+
+        Rows lie along the last axis, so that each operation runs over long stretches of memory.
+        """
+        h, rows = HIDDEN, data.shape[1]
+        table, into_gates, into_new = (np.ascontiguousarray(self.weights[k].T) for k in ("table", "gates", "new"))
+        out = np.empty((len(data), h, rows), np.float32)
+        state = np.zeros((h, rows), np.float32)
         for t, own in enumerate(data):
-            x = w["table"][own]
-            gates = _squash(x[:, : 2 * h] + state @ w["gates"])
-            update, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(x[:, 2 * h :] + (reset * state) @ w["new"])
+            if t == 0 or keep is not None:  # else every step works in the same memory, which is far faster
+                x, gates, new, part = (np.empty((n * h, rows), np.float32) for n in (3, 2, 1, 1))
+            table.take(own, axis=1, out=x, mode="clip")
+            np.matmul(into_gates, state, out=gates)
+            gates += x[: 2 * h]
+            _squash(gates)
+            update, reset = gates[:h], gates[h:]
+            np.matmul(into_new, np.multiply(reset, state, out=part), out=new)
+            new += x[2 * h :]
+            np.tanh(new, out=new)
             if keep is not None:
-                keep.append((own, state, update, reset, new))
-            state = state + update * (new - state)
-            out[t] = state
+                keep.append((own, state.T, update.T, reset.T, new.T))
+            np.subtract(new, state, out=part)
+            part *= update
+            state = np.add(state, part, out=out[t])
         return out
 
     def learn(self, steps: list, slope: np.ndarray) -> dict[str, np.ndarray]:
@@ -98,17 +109,18 @@ class LanguageModel:
         self.top = {"out": rng.normal(0, 0.3, (2 * HIDDEN, len(languages))).astype(np.float32), "bias": np.zeros(len(languages), np.float32)}
 
     def positions(self, data: np.ndarray, keep: tuple | None = None) -> np.ndarray:
-        """Probabilities (steps, rows, languages) of bytes in (steps, rows)."""
+        """Probabilities (steps, languages, rows) of bytes in (steps, rows)."""
         ahead = self.sides[0].read(data, keep and keep[0])
         behind = self.sides[1].read(data[::-1], keep and keep[1])[::-1]
         if keep:
-            keep[2].append(np.concatenate([ahead, behind], 2))
-        scores = ahead @ self.top["out"][:HIDDEN]
-        scores += behind @ self.top["out"][HIDDEN:]
-        scores += self.top["bias"]
-        scores -= scores.max(2, keepdims=True)
+            keep[2].append(np.concatenate([ahead, behind], 1).transpose(0, 2, 1))
+        out = np.ascontiguousarray(self.top["out"].T)
+        scores = out[:, :HIDDEN] @ ahead
+        scores += out[:, HIDDEN:] @ behind
+        scores += self.top["bias"][:, None]
+        scores -= scores.max(1, keepdims=True)
         np.exp(scores, out=scores)
-        scores /= scores.sum(2, keepdims=True)
+        scores /= scores.sum(1, keepdims=True)
         return scores
 
     def fit(self, data: np.ndarray, labels: np.ndarray, seed: int = 11) -> LanguageModel:
@@ -119,7 +131,7 @@ class LanguageModel:
         for step in range(1, STEPS + 1):
             pick = rng.integers(0, len(data), BATCH)
             own, keep = data[pick].T, ([], [], [])
-            slope = self.positions(own, keep)
+            slope = np.ascontiguousarray(self.positions(own, keep).transpose(0, 2, 1))
             slope[:, np.arange(BATCH), labels[pick]] -= 1
             slope *= (own != 0)[:, :, None] / np.float32(max(1, (own != 0).sum()))
             states = keep[2][0]
@@ -141,15 +153,14 @@ class LanguageModel:
         length = np.diff(offsets)
         windows = -(-length // WINDOW)
         row = np.repeat(np.arange(len(length)), windows)
-        start = (np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)) * WINDOW
+        # each text starts a new window; what its last one lacks is 0
+        read = np.zeros(len(row) * WINDOW, np.uint8)
+        read[np.arange(len(data)) + np.repeat((np.cumsum(windows) - windows) * WINDOW - offsets[:-1], length)] = data
+        read = read.reshape(-1, WINDOW)
         pooled = np.zeros((len(length), len(self.languages)))
-        steps = np.arange(WINDOW)[:, None]
         for a in range(0, len(row), ROWS):
-            own, at = row[a : a + ROWS], start[a : a + ROWS]
-            left = length[own] - at
-            there = steps < left
-            read = np.where(there, data[np.minimum(offsets[own] + at + steps, len(data) - 1)], 0)
-            np.add.at(pooled, own, np.einsum("tnc,tn->nc", self.positions(read), there.astype(np.float32)))
+            own = np.ascontiguousarray(read[a : a + ROWS].T)
+            np.add.at(pooled, row[a : a + ROWS], np.einsum("tcn,tn->nc", self.positions(own), (own != 0).astype(np.float32)))
         total = pooled.sum(1)
         best = pooled.argmax(1)
         return best, np.where(total > 0, pooled.max(1) / np.maximum(total, 1e-9), 0.0)

@@ -5,8 +5,8 @@ exclusive-or masks, which one hash aggregation finds for all lines at once; equa
 Each of the `HASHES` bands combines three signature values. The bands overlap, so that few hashes give a high recall:
 a pair at the threshold of 0.8 shares a band with probability 0.996, one at 0.9 with 0.9999.
 
-Lines that share a band form a bucket. Each is first compared with the bucket's smallest line. Only lines that this
-leaves outside the component of that smallest line are then compared with the rest of the bucket.
+Lines that share a band form a bucket. Each is first compared with the bucket's most frequent line, as a rule the
+original of the others. Only lines that this leaves outside the component of that line meet the rest of the bucket.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def _shingle(units: Column, at: Column) -> Column:
 
 
 def _set(units: str) -> Column:
-    return F.array_distinct(F.transform(_starts(F.col(units)), lambda at: _shingle(F.col(units), at)))
+    """The shingles of a text, repeats included."""
+    return F.transform(_starts(F.col(units)), lambda at: _shingle(F.col(units), at))
 
 
 def _count(lines: Column) -> Column:
@@ -56,25 +57,24 @@ def _count(lines: Column) -> Column:
 
 
 def line_signatures(lines: DataFrame) -> DataFrame:
-    """id and m0, m1, ... for each distinct `line`; id is its hash."""
+    """id, seen (occurrences) and m0, m1, ... for each distinct `line`; id is its hash."""
     units = lines.select(F.xxhash64("line").alias("id"), F.encode("line", "UTF-16BE").alias("units"))
-    hashed = units.select("id", "units", F.explode_outer(_starts(F.col("units"))).alias("at")).select("id", _shingle(F.col("units"), F.col("at")).alias("x"))
-    return hashed.groupBy("id").agg(*[F.min(F.col("x").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_masks())])
+    hashed = units.select("id", "units", F.explode_outer(_starts(F.col("units"))).alias("at")).select("id", "at", _shingle(F.col("units"), F.col("at")).alias("x"))
+    return hashed.groupBy("id").agg(F.count_if(F.col("at") == 1).alias("seen"), *[F.min(F.col("x").bitwiseXOR(F.lit(m))).alias(f"m{k}") for k, m in enumerate(_masks())])
 
 
 def _postings(signatures: DataFrame) -> DataFrame:
     bands = [F.xxhash64(*[F.col(f"m{(k + d) % HASHES}") for d in (0, 1, 4)], F.lit(k)) for k in range(HASHES)]
-    return signatures.select("id", F.explode(F.array(*bands)).alias("key"))
+    return signatures.select("id", "seen", F.explode(F.array(*bands)).alias("key"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets have at least `percent` % in common."""
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("units").alias("ua")), "a")
-    both = both.join(texts.select(F.col("id").alias("b"), F.col("units").alias("ub")), "b")
-    near = 100 * F.least(F.length("ua"), F.length("ub")) >= (percent - 20) * F.greatest(F.length("ua"), F.length("ub"))
-    sets = both.where(near | (F.length("ua") < 40 * SHINGLE)).select("a", "b", _set("ua").alias("sa"), _set("ub").alias("sb"))
-    shared = sets.select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("n"), (F.size("sa") + F.size("sb")).alias("total"))
-    return shared.where(100 * F.col("n") >= percent * (F.col("total") - F.col("n"))).select("a", "b")
+    left, right = (texts.select(*[F.col(c).alias(c + k) for c in ("id", "units", "n")]) for k in ("_a", "_b"))
+    sized = pairs.join(left, F.col("a") == F.col("id_a")).join(right, (F.col("b") == F.col("id_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+    # written with each set once, since the planner may compute a set as often as a filter names it
+    shared = F.size(F.array_intersect(_set("units_a"), _set("units_b")))
+    return sized.where((100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
@@ -85,9 +85,10 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     members = stage(posted.join(small(shared), "key"), "line_buckets")
     wanted = stage(members.select("id").distinct(), "line_ids")
     texts = lines.select(F.xxhash64("line").alias("id"), "line").join(small(wanted), "id").dropDuplicates(["id"])
-    texts = stage(texts.select("id", F.encode("line", "UTF-16BE").alias("units")), "line_texts")
-    heads = stage(members.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("n")), "line_heads")
-    first = members.join(heads, "key").where("id <> a").select("a", F.col("id").alias("b")).distinct()
+    texts = texts.select("id", F.encode("line", "UTF-16BE").alias("units"))
+    texts = stage(texts.withColumn("n", F.size(F.array_distinct(_set("units")))), "line_texts")
+    heads = stage(members.groupBy("key").agg(F.max(F.struct("seen", "id"))["id"].alias("a"), F.count("*").alias("n")), "line_heads")
+    first = members.join(heads, "key").where("id <> a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
     links = stage(_confirmed(first, texts, percent), "line_links")
     named = connected_components(links)
     # what the first comparison left apart meets the other lines of its buckets
