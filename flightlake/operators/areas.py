@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlake import schemas
-from flightlake.functions import area_error, bounding_box, earth_radius, finite, normalized_bounds, parse_decimal_text, position_error
+from flightlake.functions import area_error, bounding_box, earth_radius, normalized_bounds, parse_decimal_text, position_error
 from flightlake.operators.ordering import keep_last
 from flightlake.session import stage
 
@@ -142,8 +142,8 @@ def join_areas(vectors: DataFrame, areas: DataFrame | None = None, cell_deg: flo
     """All (area, vector) pairs with the vector inside the area's box, edges included.
 
     `areas` carries its key columns and lat_min, lat_max, lon_min, lon_max and
-    must hold valid (finite, in-range) boxes. Vectors with a NULL or NaN
-    coordinate match nothing. The expanded area table is broadcast only after
+    must hold valid (finite, in-range) boxes. Vectors with a NULL, NaN or
+    out-of-range coordinate match nothing. The expanded area table is broadcast only after
     counting it against `broadcast_limit`; above that both sides shuffle on the
     cell key and adaptive execution splits hot cells. A prebuilt `cells`
     (area_index, built with the same `cell_deg`) replaces `areas`.
@@ -151,7 +151,7 @@ def join_areas(vectors: DataFrame, areas: DataFrame | None = None, cell_deg: flo
     if cells is None:
         cells = area_index(areas, cell_deg, broadcast_limit)
     lat, lon = F.col("latitude"), F.col("longitude")
-    located = vectors.where(finite(lat) & finite(lon)).withColumn(
+    located = vectors.where(lat.between(-90, 90) & lon.between(-180, 180)).withColumn(
         "_cell", _cell(lat, cell_deg) * F.lit(1_000_000) + _cell(lon, cell_deg)
     )
     joined = located.join(cells, "_cell").where(

@@ -78,15 +78,45 @@ def resolve_snapshots(areas: DataFrame, captures: DataFrame, key: str = "site_id
 
 def replay_payloads(resolved: DataFrame, captures: DataFrame, key: str = "site_id") -> DataFrame:
     """Attach the chosen capture's payload to each resolved hit: (key, snapshot_id, payload)."""
+    hits = resolved.where("hit").select(key, "snapshot_id")
+    return hits.join(payloads_of(captures, hits), "snapshot_id")
+
+
+def payloads_of(captures: DataFrame, chosen: DataFrame, listed: int = 10_000) -> DataFrame:
+    """(snapshot_id, payload) of the captures whose id is in `chosen`.
+
+    Up to `listed` ids go into the scan as a filter, which skips the payloads of all other captures; more are joined.
+    """
     payloads = captures.select("snapshot_id", "payload")
-    return resolved.where("hit").select(key, "snapshot_id").join(payloads, "snapshot_id")
+    ids = [r[0] for r in chosen.select("snapshot_id").distinct().limit(listed + 1).collect()]
+    if len(ids) <= listed:
+        return payloads.where(F.col("snapshot_id").isin(ids))
+    return payloads.join(chosen.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
 
 
 def world_capture(captures: DataFrame) -> DataFrame:
     """The latest capture fetched without bounds, as (snapshot_id, payload); empty when there is none."""
     world = captures.where(F.col("lamin").isNull() & F.col("lamax").isNull() & F.col("lomin").isNull() & F.col("lomax").isNull())
     latest = world.agg(F.max("snapshot_id").alias("snapshot_id"))
-    return latest.join(captures.select("snapshot_id", "payload"), "snapshot_id")
+    return payloads_of(captures, latest)
+
+
+def capture_coverage(areas: DataFrame, captures: DataFrame, key: str = "site_id") -> DataFrame:
+    """Per area: the UTC dates of its box's captures, the latest capture, and its age in whole seconds.
+
+    The age counts to the newest fetch of all captures. Payloads are not read, so an empty capture counts. An area
+    without a capture has no dates and NULL in the other two columns.
+    """
+    boxes = areas.select(key, *[round_half_away(F.col(a), 9).alias(b) for a, b in zip(schemas.AREA_BOUNDS, schemas.BOUNDS)])
+    seconds = F.unix_micros("fetched_at")
+    newest = captures.agg(F.max(seconds)).first()[0]
+    day = F.date_from_unix_date(F.floor(seconds / 86_400_000_000).cast("int"))
+    seen = _null_safe_key(captures.where("lamin is not null"), schemas.BOUNDS).groupBy(*_KEY).agg(
+        F.sort_array(F.collect_set(day)).alias("capture_dates"), F.max(F.struct("snapshot_id", seconds.alias("at"))).alias("_l")
+    )
+    found = _null_safe_key(boxes, schemas.BOUNDS).join(seen, _KEY, "left")
+    age = F.floor((F.lit(newest) - F.col("_l.at")) / 1_000_000).cast("long")
+    return found.select(key, F.coalesce("capture_dates", F.array().cast("array<date>")).alias("capture_dates"), "_l.snapshot_id", age.alias("age_seconds"))
 
 
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:

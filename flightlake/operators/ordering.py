@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flightlake.session import stage
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One whole row per key: the row with the greatest `order` values.
 
     Written as row_number() == 1 over the key, which Spark plans with a partial
@@ -23,7 +23,7 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     reducer as at most one row per map task, never whole. Rows tying on `order`
     must be identical (copies), so ties are harmless.
     """
-    latest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    latest_first = Window.partitionBy(*keys).orderBy(*[(F.col(c) if isinstance(c, str) else c).desc() for c in order])
     return df.withColumn("_rank", F.row_number().over(latest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 

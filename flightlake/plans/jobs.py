@@ -291,6 +291,12 @@ def duplicate_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return C.duplicate_snapshots(_t(spark, root, "snapshots"))
 
 
+def capture_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid site box, the days with a capture and the age of the latest one."""
+    areas, _ = A.site_boxes(_sites(spark, root))
+    return C.capture_coverage(areas, _t(spark, root, "snapshots"))
+
+
 def capture_box_check(spark: SparkSession, root: str) -> DataFrame:
     """Per boxed snapshot: vectors, unpositioned and outside its box."""
     return C.capture_box_check(_t(spark, root, "snapshots"))
@@ -343,7 +349,7 @@ def extract_around(spark: SparkSession, root: str) -> DataFrame:
     resolved = C.resolve_snapshots(areas, snapshots).persist()
     resolved.where(~F.col("hit")).write.parquet(f"{out}/to_fetch")
     chosen_ids = resolved.where("hit").select("snapshot_id").distinct()
-    chosen = snapshots.join(chosen_ids, "snapshot_id", "left_semi").select("snapshot_id", "payload")
+    chosen = C.payloads_of(snapshots, chosen_ids)
     vectors, rejects = SS.decode_state_vectors(chosen, reuse=True)
     rejects.write.parquet(f"{out}/rejected_captures")
     pairs = resolved.where("hit").select("site_id", "snapshot_id")
@@ -357,12 +363,14 @@ def extract_world(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- history
 
-def _snapshot_history_rows(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
+def _snapshot_history_rows(spark: SparkSession, root: str, quarantine: str, dates: list[dt.date] | None = None) -> DataFrame:
     vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots").select("snapshot_id", "fetched_at", "payload"), reuse=True)
     rejects.write.mode("overwrite").parquet(quarantine)
     cleaned = V.transform_vectors(vectors, _t(spark, root, "airline_list"), keep=("snapshot_id", "pos"))
     rows = K.history_rows(cleaned, order=("snapshot_id", "pos"))
-    return keep_last(rows.select(*schemas.HISTORY.names), schemas.HISTORY_KEY, ["src_file", "src_pos"])
+    if dates is not None:  # a key has one date, so other dates need not reach the shuffle
+        rows = rows.where(F.col("contact_date").isin(dates))
+    return keep_last(rows.select(*schemas.HISTORY.names), schemas.HISTORY_KEY, K.arrival_order())
 
 
 def rebuild_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -372,7 +380,7 @@ def rebuild_history(spark: SparkSession, root: str, store: str | None = None) ->
     """
     store = store or run_folder(spark, "rebuild_history")
     rows = _snapshot_history_rows(spark, root, f"{store}/snapshot_quarantine")
-    rows.write.mode("overwrite").partitionBy("contact_date").parquet(K.table_path(store, "aircraft_vector"))
+    K.overwrite(rows, store, "aircraft_vector")
     return K.read_history(spark, store)
 
 
@@ -388,7 +396,7 @@ def rebuild_history_dates(spark: SparkSession, root: str, dates: Iterable[dt.dat
     store = store or work
     K.ensure_tables(spark, store)
     staged_path = f"{work}/staged"
-    rows = _snapshot_history_rows(spark, root, f"{work}/snapshot_quarantine").where(F.col("contact_date").isin(dates))
+    rows = _snapshot_history_rows(spark, root, f"{work}/snapshot_quarantine", dates)
     rows.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(schemas.HISTORY).parquet(staged_path)
     present = {r[0] for r in staged.select("contact_date").distinct().collect()}
@@ -405,7 +413,8 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     # Stage the cleaned feed once, by feed day, and learn every day's touched
     # contact dates in the same pass over the stage; each merge is then one job.
     staged_path = f"{store}/staged_batches"
-    feed_day = F.regexp_extract(F.col("feed_file"), r"(\d{4}-\d{2}-\d{2})", 1)
+    found = F.regexp_extract(F.col("feed_file"), r"(\d{4}-\d{2}-\d{2})", 1)
+    feed_day = F.when(found != "", found).otherwise("undated")
     transform_vectors(spark, root).withColumn("_feed_day", feed_day).write.partitionBy("_feed_day").parquet(staged_path)
     staged = spark.read.schema(T.StructType(schemas.CLEANED_STAGED.fields + [T.StructField("_feed_day", T.StringType())])).parquet(staged_path)
     touched = {
@@ -420,6 +429,23 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     return K.read_history(spark, store)
 
 
+def unified_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One history fed by both decoded feeds and the landed snapshots, the later arrival winning.
+
+    Rejected snapshots are listed with their reason under snapshot_quarantine in the store. With `store`, the sources
+    are merged into that store; merging anything again changes nothing.
+    """
+    store = store or run_folder(spark, "unified_history")
+    K.ensure_tables(spark, store)
+    airlines = _t(spark, root, "airline_list")
+    for feed in ("state_vectors", "track_vectors"):
+        K.upsert_vectors(V.transform_vectors(_t(spark, root, feed), airlines), store)
+    vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots").select("snapshot_id", "fetched_at", "payload"), reuse=True)
+    rejects.write.mode("overwrite").parquet(f"{store}/snapshot_quarantine")
+    K.upsert_vectors(V.transform_vectors(vectors, airlines, keep=("snapshot_id", "pos")), store, order=("snapshot_id", "pos"))
+    return K.read_table(spark, store, "aircraft_vector").select(*schemas.HISTORY_COLUMNS, F.col("src_file").alias("source_path"))
+
+
 def run_etl(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The whole batch run: reference tables replaced, default-box vectors replayed and merged.
 
@@ -448,9 +474,12 @@ def stage_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The history after streaming every landed snapshot through the incremental merge."""
-    work = run_folder(spark, "ingest_incremental")
+def ingest_incremental(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The history after streaming every landed snapshot through the incremental merge.
+
+    A later run on the same `store` goes on where the last one ended and merges only what has landed since.
+    """
+    work = store or run_folder(spark, "ingest_incremental")
     K.ensure_tables(spark, work)
     q = feeds.ingest_incremental(
         stream_landed_table(spark, root, "snapshots"), _t(spark, root, "airline_list"), work, f"{work}/snapshot_quarantine", f"{work}/_checkpoint"
@@ -475,9 +504,9 @@ def stream_quarantine_vectors(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine")
 
 
-def stream_upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The history after streaming the whole feed through the keyed merge."""
-    work = run_folder(spark, "stream_upsert_vectors")
+def stream_upsert_vectors(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The history after streaming the whole feed through the keyed merge; a given `store` is resumed."""
+    work = store or run_folder(spark, "stream_upsert_vectors")
     K.ensure_tables(spark, work)
     q = feeds.stream_upsert_vectors(stream_landed_table(spark, root, "state_vectors"), _t(spark, root, "airline_list"), work, f"{work}/_checkpoint")
     q.awaitTermination()

@@ -173,6 +173,7 @@ AREA_BOUNDS = ["lat_min", "lat_max", "lon_min", "lon_max"]
 
 LANDED_TABLES = {
     "state_vectors": STATE_VECTORS,
+    "track_vectors": STATE_VECTORS,
     "snapshots": SNAPSHOTS,
     "airline_list": AIRLINE_LIST,
     "equipment_list": EQUIPMENT_LIST,

@@ -12,13 +12,14 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightlake import schemas
 from flightlake.functions import parse_decimal_text, parse_integer_text, utc_date
 from flightlake.operators.ordering import keep_last
+from flightlake.session import stage
 
 TABLES: dict[str, T.StructType] = {
     "aircraft_vector": schemas.HISTORY,
@@ -30,6 +31,15 @@ TABLES: dict[str, T.StructType] = {
 PARTITIONS = {"aircraft_vector": ["contact_date"]}
 
 
+def arrival_order() -> list[Column]:
+    """Order of stored rows by arrival, whatever the source: the time in the landed path, then path and position.
+
+    Landed files of every source carry their time as YYYYMMDDTHHMMSSZ; a path without one is earlier than any other.
+    """
+    time = F.regexp_extract("src_file", r"([0-9]{8}T[0-9]{6}Z)", 1)
+    return [F.coalesce(time, F.lit("")), F.col("src_file"), F.col("src_pos")]
+
+
 class LoadCheckError(ValueError):
     """An input failed its check, so the table it would replace was left as it was."""
 
@@ -73,8 +83,19 @@ def ensure_tables(spark: SparkSession, root: str) -> list[str]:
     return created
 
 
+def overwrite(rows: DataFrame, root: str, name: str) -> None:
+    """Replace a stored table by `rows`, whose work is done and staged before any old file goes.
+
+    All partitions are replaced, also where the session prefers dynamic overwrites.
+    """
+    writer = stage(rows, f"new_{name}").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if name in PARTITIONS:
+        writer = writer.partitionBy(*PARTITIONS[name])
+    writer.parquet(table_path(root, name))
+
+
 def _replace(df: DataFrame, root: str, name: str) -> DataFrame:
-    df.select(*TABLES[name].names).to(TABLES[name]).write.mode("overwrite").parquet(table_path(root, name))
+    overwrite(df.select(*TABLES[name].names).to(TABLES[name]), root, name)
     return read_table(df.sparkSession, root, name)
 
 
@@ -173,7 +194,7 @@ def stage_dataset(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def upsert(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str], partition: str, touched: Sequence | None = None) -> list:
+def upsert(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str | Column], partition: str, touched: Sequence | None = None) -> list:
     """Insert or replace whole rows of `batch` into the table at `path`, by key.
 
     Among all arrivals of a key the row with the greatest `order` is stored, so
@@ -228,7 +249,7 @@ def history_rows(cleaned: DataFrame, order: Sequence[str] = ("feed_file", "feed_
 def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos"), touched: Sequence | None = None) -> list:
     """Merge cleaned, tagged vectors into the history by (icao, last_contact); returns touched dates."""
     rows = history_rows(cleaned, order)
-    return upsert(rows, table_path(root, "aircraft_vector"), schemas.HISTORY, schemas.HISTORY_KEY, ["src_file", "src_pos"], "contact_date", touched)
+    return upsert(rows, table_path(root, "aircraft_vector"), schemas.HISTORY, schemas.HISTORY_KEY, arrival_order(), "contact_date", touched)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -16,70 +16,37 @@ from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.operators.ordering import keep_last, sequence_rows
+from flightlake.session import stage
 
 INPUT_ORDER = ["_file", "_block", "_row"]
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Header names of every tab-separated file under `path`, grouped: layout -> files with that layout.
+def read_tsv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """Read tab-separated files under `path` by header name, all values text, in input order.
 
-    The header is the first line of each file (the first row of the split that
-    starts the file). Only one short row per file reaches the driver.
+    Lines are split at tabs and nothing else, so quotes and blanks stay as written
+    and a line of empty fields is a row. Files may order their columns differently:
+    each binds by its own header, the first line of the file. The lines are read
+    and staged once, and each meets its file's header in a join. Returns the
+    `header` columns plus _file, _block, _row (input order); a missing last field is
+    the empty string. A file lacking one of the header names fails.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         "value",
     )
-    heads = lines.where(F.col("block") == 0).groupBy("file").agg(F.min_by("value", "row").alias("header")).collect()
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for r in heads:
-        layouts.setdefault(tuple(r["header"].split("\t")), []).append(r["file"])
-    return layouts
-
-
-def read_tsv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Read tab-separated files under `path` by header name, all values text, in input order.
-
-    Files may order their columns differently: each file binds by its own
-    header (Spark's CSV reader would apply the first file's header to all), so
-    files are grouped by header layout and each group is read on its own.
-    Returns the `header` columns plus _file, _block, _row (input order). A file
-    lacking one of the header names fails.
-    """
-    parts = []
-    for layout, files in sorted(file_headers(spark, path).items()):
-        missing = [h for h in header if h not in layout]
-        if missing:
-            raise ValueError(f"{files[0]}: header lacks {missing}; found {list(layout)}")
-        raw = (
-            spark.read.option("sep", "\t")
-            .option("header", "true")
-            .option("inferSchema", "false")
-            .option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE")
-            .csv(files)
-        )
-        parts.append(
-            raw.select(
-                *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(h) for h in header],
-                F.col("_metadata.file_path").alias("_file"),
-                F.col("_metadata.file_block_start").alias("_block"),
-                F.monotonically_increasing_id().alias("_row"),
-            )
-        )
-    if not parts:
-        return spark.range(0).select(
-            *[F.lit(None).cast("string").alias(h) for h in header],
-            F.lit(None).cast("string").alias("_file"),
-            F.lit(None).cast("bigint").alias("_block"),
-            F.lit(None).cast("bigint").alias("_row"),
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    lines = stage(lines, "lines")
+    first = lines.where(F.col("_block") == 0).groupBy("_file").agg(F.min(F.struct("_row", "value")).alias("_h"))
+    names = F.split(F.col("_h.value"), "\t")
+    heads = first.select("_file", F.col("_h._row").alias("_first"), F.array(*[F.array_position(names, h).cast("int") for h in header]).alias("_at"), names.alias("_names"))
+    lacking = heads.where(F.array_contains("_at", 0)).first()
+    if lacking:
+        raise ValueError(f"{lacking['_file']}: the header lacks a name of {header}; found {lacking['_names']}")
+    rows = lines.join(heads, "_file").where(F.col("_row") != F.col("_first")).withColumn("_v", F.split("value", "\t", -1))
+    fields = [F.coalesce(F.get("_v", F.get("_at", k) - 1), F.lit("")).alias(h) for k, h in enumerate(header)]
+    return rows.select(*fields, *INPUT_ORDER)
 
 
 def _last_per_id(df: DataFrame, id_col: str, order: list[str]) -> DataFrame:

@@ -16,8 +16,8 @@ def landed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED_TABLES[name]).parquet(table_path(root, name))
 
 
-def stream_landed_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read landed table `name` as a stream of its files; a single-file table is read through a glob."""
+def stream_landed_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Read landed table `name` as a stream of its files, a bounded number per batch; a single-file table is read through a glob."""
     path = table_path(root, name)
     reader = spark.readStream.schema(schemas.LANDED_TABLES[name])
     if max_files_per_trigger:

@@ -19,7 +19,7 @@ from flightlake.functions import utc_date
 from flightlake.operators.areas import area_index
 from flightlake.operators.traffic import NEAR_COLUMNS, aircraft_near_areas
 from flightlake.operators.vectors import quarantine_vectors, transform_vectors
-from flightlake.sinks.store import upsert, upsert_vectors
+from flightlake.sinks.store import arrival_order, upsert, upsert_vectors
 from flightlake.sources.snapshots import explode_vectors, spread, with_payload_check
 
 WATCH = T.StructType(
@@ -82,7 +82,7 @@ def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, ou
             near.withColumn("contact_date", utc_date(F.col("last_contact")))
             .withColumnsRenamed({"feed_file": "src_file", "feed_pos": "src_pos"})
         )
-        upsert(rows, output, WATCH, ["site_id", "icao", "last_contact"], ["src_file", "src_pos"], "contact_date")
+        upsert(rows, output, WATCH, ["site_id", "icao", "last_contact"], arrival_order(), "contact_date")
 
     return _start(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
