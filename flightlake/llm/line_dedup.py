@@ -20,6 +20,8 @@ from flightlake.session import stage
 
 SHINGLE = 7
 HASHES = 13
+#: Equal signature values from which two lines are compared in full; a pair at the threshold has fewer with probability 0.0002.
+AGREEING = 5
 
 
 def _masks() -> list[int]:
@@ -68,8 +70,24 @@ def _postings(signatures: DataFrame) -> DataFrame:
     return signatures.select("id", "seen", F.explode(F.array(*bands)).alias("key"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have at least `percent` % in common."""
+def _agreeing(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures have at least `AGREEING` values in common."""
+    names = [f"m{k}" for k in range(HASHES)]
+    left, right = (signatures.select(F.col("id").alias(k), F.array(*names).alias(f"m_{k}")) for k in ("a", "b"))
+    equal = sum((F.col("m_a")[k] == F.col("m_b")[k]).cast("int") for k in range(HASHES))
+    return pairs.join(left, "a").join(right, "b").where(equal >= AGREEING).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, signatures: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of line hashes whose full shingle sets have at least `percent` % in common.
+
+    Signatures are compared first, so that only lines with a likely partner have their sets built.
+    """
+    pairs = stage(_agreeing(pairs, signatures), "line_pairs")
+    wanted = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "line_ids")
+    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(small(wanted), "id").dropDuplicates(["id"])
+    texts = texts.select("id", F.encode("line", "UTF-16BE").alias("units"))
+    texts = stage(texts.withColumn("n", F.size(F.array_distinct(_set("units")))), "line_texts")
     left, right = (texts.select(*[F.col(c).alias(c + k) for c in ("id", "units", "n")]) for k in ("_a", "_b"))
     sized = pairs.join(left, F.col("a") == F.col("id_a")).join(right, (F.col("b") == F.col("id_b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     # written with each set once, since the planner may compute a set as often as a filter names it
@@ -83,13 +101,9 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     posted = _postings(signatures)
     shared = stage(posted.groupBy("key").count().where("count > 1").select("key"), "line_bands")
     members = stage(posted.join(small(shared), "key"), "line_buckets")
-    wanted = stage(members.select("id").distinct(), "line_ids")
-    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(small(wanted), "id").dropDuplicates(["id"])
-    texts = texts.select("id", F.encode("line", "UTF-16BE").alias("units"))
-    texts = stage(texts.withColumn("n", F.size(F.array_distinct(_set("units")))), "line_texts")
     heads = stage(members.groupBy("key").agg(F.max(F.struct("seen", "id"))["id"].alias("a"), F.count("*").alias("n")), "line_heads")
     first = members.join(heads, "key").where("id <> a").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    links = stage(_confirmed(first, texts, percent), "line_links")
+    links = stage(_confirmed(first, signatures, lines, percent), "line_links")
     named = connected_components(links)
     # what the first comparison left apart meets the other lines of its buckets
     placed = members.join(heads.where("n > 2"), "key").join(named, F.col("id") == F.col("node"), "left")
@@ -98,7 +112,7 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     placed = stage(placed.join(main, "a", "left").select("key", "id", "c", (F.col("c") == F.coalesce("main", "a")).alias("joined"), (F.col("id") == F.col("a")).alias("head")), "line_rest")
     other = placed.where("not head").select("key", F.col("id").alias("b"), F.col("c").alias("d"), F.col("joined").alias("with"))
     rest = placed.where("not joined").join(other, "key").where("c <> d and (with or id < b)")
-    more = _confirmed(rest.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), texts, percent)
+    more = _confirmed(rest.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct(), signatures, lines, percent)
     return connected_components(links.unionByName(more))
 
 
