@@ -68,7 +68,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of documents that state a known licence."""
+    """The known licences that documents state, and where."""
     return licences.licence_notices(table(spark, folder, "documents"))
 
 

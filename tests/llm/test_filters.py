@@ -3,6 +3,7 @@
 import base64
 import gzip
 import random
+import textwrap
 from urllib.parse import quote
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from flightlake.llm import language
 from flightlake.llm.decontaminate import benchmark_overlaps, decontaminate
 from flightlake.llm.host_quality import quality_verdicts, text_measures
+from flightlake.llm.licence_texts import NOTICES
 from flightlake.llm.licences import licence_notices
 from flightlake.llm.secret_scan import find, scan, secret_spans
 from tests.llm.brute import WORD, repeat_words
@@ -88,6 +90,26 @@ def test_licence_notices(spark):
     assert {(r.doc_id, r.line, r.licence, r.dice) for r in got} == {(1, 1, "MIT", 1.0), (1, 2, "CC-BY-NC-4.0", 1.0)}
 
 
+def test_licences_inside_lines_and_over_several(spark):
+    wrap = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(text.split()), 50))
+    mit, bsd2, bsd3, header = NOTICES["MIT"][1], NOTICES["BSD-2-Clause"][0], NOTICES["BSD-3-Clause"][1], NOTICES["GPL-3.0"][1]
+    texts = [
+        "Copyright (c) 2020 Jo. Released under the MIT License.",
+        "A tool.\n\n" + wrap(mit.replace("AUTHORS", "WRITERS")),
+        wrap(bsd2),
+        "int a;\n" + wrap(bsd3) + "\nint b;",
+        wrap(header),
+        "Released under the MIT License, its texts licensed under CC BY 4.0.",
+        "under the MIT\nlicense",
+        "Released under the MIT x y z Released under the MIT License",
+        "the terms of the software and of the use of the work are in the text",
+    ]
+    got = licence_notices(spark.createDataFrame([*enumerate(texts), (0, "x\n" + texts[0])], "doc_id long, text string")).collect()
+    want = {(0, 0, "MIT"), (0, 1, "MIT"), (1, 2, "MIT"), (2, 0, "BSD-2-Clause"), (3, 1, "BSD-3-Clause"), (4, 0, "GPL-3.0"), (5, 0, "MIT"), (5, 0, "CC-BY-4.0"), (6, 0, "MIT"), (7, 0, "MIT")}
+    assert {(r.doc_id, r.line, r.licence) for r in got} == want and len(got) == len(want)
+    assert {r.doc_id: r.dice for r in got}[7] == 1.0
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     parts = {"xx": ["tion", "the", "ing", "of"], "yy": ["ß", "schu", "ung", "ö"]}
