@@ -2,7 +2,7 @@
 
 Every layer is scanned by the same patterns. Its encoded parts are decoded and join the worklist as layers of their
 own, until nothing new appears; a layer seen before is not opened again, which also ends cycles. A find in an inner
-layer is mapped to the span of the outermost encoded part that holds it.
+layer is mapped to the span of every outermost encoded part that leads to it.
 """
 
 from __future__ import annotations
@@ -79,19 +79,30 @@ def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), plain
 
 
-def scan(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
-    """The open finds of `text`, and those of its decoded layers with the span of their outermost encoded part."""
-    base, inner, seen = find(text), set(), {text}
-    work = list(encoded_parts(text))
+def _kinds(layer: str, opened: dict[str, tuple[set[str], set[str]]]) -> set[str]:
+    """Kinds of the finds in `layer` and all layers below it; `opened` keeps each layer's own kinds and next layers."""
+    kinds, seen, work = set(), {layer}, [layer]
     while work:
-        start, end, layer = work.pop()
-        if not layer:
-            inner.add((start, end, "packed"))
-        elif layer not in seen:
-            seen.add(layer)
-            inner.update((start, end, f"encoded-{kind}") for _, _, kind in find(layer))
-            work += [(start, end, deeper) for _, _, deeper in encoded_parts(layer)]
-    return base, sorted(inner)
+        one = work.pop()
+        if one not in opened:
+            opened[one] = {f"encoded-{kind}" for _, _, kind in find(one)}, {deeper for _, _, deeper in encoded_parts(one)}
+        own, deeper = opened[one]
+        kinds |= own
+        work += deeper - seen
+        seen |= deeper
+    return kinds
+
+
+def scan(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
+    """The open finds of `text`, and those of its decoded layers with the span of each outermost encoded part."""
+    opened = {text: (set(), set()), "": ({"packed"}, set())}
+    reached: dict[str, set[str]] = {}
+    inner = set()
+    for start, end, layer in encoded_parts(text):
+        if layer not in reached:
+            reached[layer] = _kinds(layer, opened)
+        inner.update((start, end, kind) for kind in reached[layer])
+    return find(text), sorted(inner)
 
 
 def _joined(spans: list[tuple[int, int, str]]) -> str:

@@ -84,6 +84,14 @@ def test_secrets_in_nested_encodings_map_to_the_outermost_part(spark):
     assert got[2].n_assign == 0 and got[2].spans == f"encoded-assign:2:{2 + len(twice)}"
 
 
+def test_every_place_of_a_repeated_encoded_secret_is_reported():
+    inner = "password=hunter2hunter2 and more"  # made up for this test
+    once, other = base64.b64encode(inner.encode()).decode(), quote(inner, safe="")
+    text = f"{once} x {once} x {other}"
+    starts = [0, len(once) + 3, 2 * len(once) + 6]
+    assert scan(text)[1] == [(a, a + n, "encoded-assign") for a, n in zip(starts, [len(once), len(once), len(other)])]
+
+
 def test_licence_notices(spark):
     text = "Some text.\nreleased under the  MIT license\nLicensed under CC BY-NC 4.0.\n\nnothing under the sun"
     got = licence_notices(spark.createDataFrame([(1, text), (2, None), (3, ""), (None, text)], "doc_id long, text string")).collect()
