@@ -25,7 +25,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 URL = re.compile(r"[^\s%]*(?:%[0-9A-Fa-f]{2}[^\s%]*)+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|[^\s\\])*\\u[0-9A-Fa-f]{4}(?:\\u[0-9A-Fa-f]{4}|[^\s\\])*")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}")
+#: 19 characters before the padding encode the shortest find, a five-letter name with a value of eight characters.
+SHORTEST = 19
+BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}={{0,2}}")
+#: Base64 characters that go on over line ends.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]+)+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 #: Characters that one compressed part may unpack to; a larger one is reported as a find of its own, not opened.
 UNPACKED = 16_000_000
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
@@ -60,6 +65,35 @@ def _text(raw: bytes) -> str | None:
     return text if text.isprintable() or not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
 
 
+def _unwrapped(part: str) -> str | None:
+    """The text that `part` encodes in base64, or None."""
+    part = part.rstrip("=").replace("-", "+").replace("_", "/")
+    try:
+        return _text(base64.b64decode(part + "=" * (-len(part) % 4), validate=True))
+    except (binascii.Error, ValueError):
+        return None
+
+
+def _wrapped_parts(lines: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, str]]:
+    """Encoded parts of more than one line: lines of equal width, with or without the line before and the line after.
+
+    The line before may begin behind other text, and the last line is mostly shorter. Either may also be a plain word.
+    """
+    first = 0
+    while first < len(lines):
+        last = first
+        while last + 1 < len(lines) and len(lines[last + 1][2]) == len(lines[first][2]):
+            last += 1
+        for a, b in ((first - 1, last + 1), (first, last + 1), (first - 1, last), (first, last)):
+            if 0 <= a < b < len(lines):
+                part = "".join(line[2] for line in lines[a : b + 1])
+                plain = _unwrapped(part) if len(part.rstrip("=")) >= SHORTEST else None
+                if plain is not None:
+                    yield lines[a][0], lines[b][1], plain
+                    break
+        first = last + 1
+
+
 def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
     """(start, end, decoded text) of each part of `text` that reads as an encoding of other text."""
     if "%" in text:
@@ -70,13 +104,12 @@ def encoded_parts(text: str) -> Iterator[tuple[int, int, str]]:
             plain = re.sub(r"\\u([0-9A-Fa-f]{4})", lambda u: chr(int(u[1], 16)), m[0])
             yield m.start(), m.end(), plain.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
     for m in BASE64.finditer(text):
-        part = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            plain = _text(base64.b64decode(part + "=" * (-len(part) % 4), validate=True))
-        except (binascii.Error, ValueError):
-            continue
+        plain = _unwrapped(m[0])
         if plain is not None:
             yield m.start(), m.end(), plain
+    if "\n" in text:
+        for m in WRAPPED.finditer(text):
+            yield from _wrapped_parts([(line.start(), line.end(), line[0]) for line in LINE.finditer(text, m.start(), m.end())])
 
 
 def _kinds(layer: str, opened: dict[str, tuple[set[str], set[str]]]) -> set[str]:
@@ -126,7 +159,8 @@ def secret_spans(documents: DataFrame) -> DataFrame:
     """One row per text: doc_id, finds per kind, a digest of the open finds, and the spans of all finds.
 
     Spans read kind:start:end in code points, the end exclusive, in order of their start. Finds in decoded layers
-    have the kinds encoded-assign, encoded-access and encoded-hex; a compressed part that unpacks to over `UNPACKED`
+    have the kinds encoded-assign, encoded-access and encoded-hex. In base64 of several lines, a find that one line
+    holds by itself is given with the span of that line and with that of all lines. A compressed part that unpacks to over `UNPACKED`
     bytes is reported as packed. Null texts read as empty. Repeated rows give repeated results, an empty table none,
     and columns other than doc_id and text are ignored.
     """

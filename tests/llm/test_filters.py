@@ -92,6 +92,21 @@ def test_every_place_of_a_repeated_encoded_secret_is_reported():
     assert scan(text)[1] == [(a, a + n, "encoded-assign") for a, n in zip(starts, [len(once), len(once), len(other)])]
 
 
+# The credentials and the noise around them are made up for this test.
+@pytest.mark.parametrize("secret", ["token=abcdefgh", "password=hunter22", "AKIA0123456789AB"])
+def test_short_and_wrapped_base64_is_opened(secret):
+    kind = "encoded-access" if secret.startswith("AKIA") else "encoded-assign"
+    short = base64.b64encode(secret.encode()).decode()
+    assert scan(f"x {short} y")[1] == [(2, 2 + len(short), kind)]
+    rng = random.Random(9)
+    noise = "".join(rng.choices("abcdefghijklmnop ", k=400))
+    across = base64.encodebytes(f"{noise[:50]} {secret} {noise}".encode()).decode().strip()
+    packed = base64.encodebytes(gzip.compress(f"{noise} {secret} {noise}".encode())).decode().strip()
+    for part in (across, packed, across.replace("\n", "\r\n  ")):
+        for before, after in (("", ""), ("Word\n", "\nword"), ("data: ", "\n\nend"), ("-----BEGIN-----\n", "\n-----END-----")):
+            assert (len(before), len(before) + len(part), kind) in scan(before + part + after)[1]
+
+
 def test_licence_notices(spark):
     text = "Some text.\nreleased under the  MIT license\nLicensed under CC BY-NC 4.0.\n\nnothing under the sun"
     got = licence_notices(spark.createDataFrame([(1, text), (2, None), (3, ""), (None, text)], "doc_id long, text string")).collect()
