@@ -17,8 +17,6 @@ from flightlake.session import stage
 SPAN = 8
 #: Word positions that each mask compares; the others may differ.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 7), (0, 1, 4, 5, 7))
-#: Benchmark windows start at every STRIDE-th word and at the last possible one; text windows start at every word.
-STRIDE = 3
 
 
 def _words(df: DataFrame, *keep: str) -> DataFrame:
@@ -40,8 +38,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, percent: int
     Rows that repeat a doc_id or an item_id count once, with their best match.
     """
     items = stage(_words(benchmark.where("item_id is not null"), "item_id").where(F.size("h") >= SPAN), "items")
-    last = F.size("h") - SPAN
-    starts = items.select("item_id", "h", F.explode(F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(STRIDE)), F.array(last)))).alias("j"))
+    # a start at every word: with wider steps, regular substitutions can keep in step and hide every seed
+    starts = items.select("item_id", "h", F.explode(F.sequence(F.lit(0), F.size("h") - SPAN)).alias("j"))
     seeds = stage(starts.select("item_id", "j", F.explode(_seeds(F.col("j"))).alias("seed")).distinct(), "seeds")
     full = _words(documents.where("doc_id is not null"), "doc_id")
     # an outer explode, since an inner one first filters on the array's size and hashes all words again for that

@@ -32,6 +32,13 @@ def test_benchmark_items_are_found_despite_substitutions(spark):
     assert decontaminate(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_an_item_with_every_third_word_replaced_is_found(spark):
+    item = [f"w{k}" for k in range(25)]
+    text = " ".join(f"x{k}" if k % 3 == 0 else w for k, w in enumerate(item))
+    found = benchmark_overlaps(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 16, 25)]
+
+
 def test_measures_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [None, "", " \t", "a", "a b", "a b c a b c", "x x x x", "# $ é\x0b*|<>\n\n# $ é\x0b*|<>", "a b c d a b c"]
