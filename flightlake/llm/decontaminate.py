@@ -3,7 +3,7 @@
 A plain n-gram match breaks at the first substituted word. A spaced seed hashes only some of the words in a window,
 so a substitution on an ignored position does not hide the match. Every window of every text is hashed under each
 mask and joined with the benchmark's seeds. Around each hit the item is laid over the text at the hit's offset and
-the equal words are counted, over the whole item.
+the equal words are counted, over the whole item and in its densest stretch.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from flightlake.session import stage
 SPAN = 8
 #: Word positions that each mask compares; the others may differ.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 5, 7), (0, 1, 4, 5, 7))
+#: A text that has QUOTED_EQUAL of any QUOTED words in a row of an item quotes it, however long the item is.
+QUOTED, QUOTED_EQUAL = 32, 26
 
 
 def _words(df: DataFrame, *keep: str) -> DataFrame:
@@ -52,12 +54,16 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, percent: int
     texts = _words(documents.join(small(wanted), "doc_id"), "doc_id")
     both = laid.join(texts, "doc_id").join(items.withColumnRenamed("h", "own"), "item_id")
     same = F.filter(F.sequence(F.lit(0), F.size("own") - 1), lambda k: F.get("own", k) == F.when(k + F.col("offset") >= 0, F.get("h", k + F.col("offset"))))
-    matched = both.select("doc_id", "item_id", "offset", F.size("own").alias("item_words"), F.size(same).alias("n"))
-    once = matched.groupBy("doc_id", "item_id", "offset").agg(F.max("n").alias("n"), F.max("item_words").alias("item_words"))
+    equal = both.select("doc_id", "item_id", "offset", F.size("own").alias("item_words"), same.alias("same"))
+    firsts = F.when(F.size("same") >= QUOTED_EQUAL, F.sequence(F.lit(0), F.size("same") - QUOTED_EQUAL))
+    quoted = F.coalesce(F.exists(firsts, lambda k: F.get("same", k + (QUOTED_EQUAL - 1)) - F.get("same", k) < QUOTED), F.lit(False))
+    matched = equal.select("doc_id", "item_id", "offset", "item_words", F.size("same").alias("n"), quoted.alias("quoted"))
+    most = [F.max(c).alias(c) for c in ("item_words", "quoted")]
+    once = matched.groupBy("doc_id", "item_id", "offset").agg(F.max("n").alias("n"), *most)
     # a repeated passage counts once, an interrupted one adds up: never more words than the item has
-    total = once.where(f"n >= {SPAN // 2}").groupBy("doc_id", "item_id").agg(F.sum("n").alias("n"), F.max("item_words").alias("item_words"))
-    held = total.select("doc_id", "item_id", F.least("n", "item_words").cast("long").alias("matched"), F.col("item_words").cast("long").alias("item_words"))
-    return held.where((F.col("matched") >= SPAN) & (100 * F.col("matched") >= percent * F.col("item_words")))
+    total = once.where(f"n >= {SPAN // 2}").groupBy("doc_id", "item_id").agg(F.sum("n").alias("n"), *most)
+    held = total.select("doc_id", "item_id", F.least("n", "item_words").cast("long").alias("matched"), F.col("item_words").cast("long").alias("item_words"), "quoted")
+    return held.where((F.col("matched") >= SPAN) & (F.col("quoted") | (100 * F.col("matched") >= percent * F.col("item_words")))).drop("quoted")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, percent: int = 50) -> DataFrame:

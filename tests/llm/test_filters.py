@@ -39,6 +39,14 @@ def test_an_item_with_every_third_word_replaced_is_found(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 7, 16, 25)]
 
 
+def test_a_long_quote_of_a_longer_item_is_found(spark):
+    item = [f"w{k}" for k in range(300)]
+    quote = ["other" if k % 10 == 0 else w for k, w in enumerate(item)]
+    rows = [(1, "a b c " + " ".join(item[90:230])), (2, " ".join(quote[100:140])), (3, " ".join(item[90:110]))]
+    found = benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 7, 140, 300), (2, 7, 36, 300)}
+
+
 def test_measures_equal_brute_force(spark):
     rng = random.Random(2)
     texts = [None, "", " \t", "a", "a b", "a b c a b c", "x x x x", "# $ é\x0b*|<>\n\n# $ é\x0b*|<>", "a b c d a b c"]
