@@ -3,7 +3,7 @@
 A legal conversation may open with one system turn; then user and assistant alternate, the user first. A turn can
 keep its role, take another, merge into the turn before it, or have empty turns put before it. The cheapest mix wins.
 
-A long conversation is cut into segments. Each segment first yields its cost from any state to any other, a small
+A long conversation is cut into segments of equally many turns, whatever their numbers. Each segment first yields its cost from any state to any other, a small
 table. Those tables are combined per conversation, which fixes the state at every cut, and the segments are then
 repaired one by one.
 """
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.sizing import small
+from flightlake.operators.ordering import sequence_rows
 from flightlake.session import stage
 
 #: In order of preference among equally cheap repairs.
@@ -24,6 +26,7 @@ ROLES = ("user", "assistant", "system")
 NEXT = {"": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)}
 STATES = ("", *ROLES)
 RELABEL, MERGE, INSERT = 2.0, 1.0, 3.0
+#: Turns in one segment.
 SEGMENT = 256
 FAR = 1e18
 
@@ -91,12 +94,8 @@ def repair(roles: list[str | None], start: str = "", end: str | None = None) ->
     return out[::-1]
 
 
-def _ordered(rows: pd.DataFrame) -> pd.DataFrame:
-    return rows.sort_values(["turn", "role", "text"], kind="stable", na_position="last")
-
-
 def _costs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    roles = [_known(r) for r in _ordered(rows)["role"]]
+    roles = [_known(r) for r in rows.sort_values("number")["role"]]
     made = [(key[0], key[1], a, b, c) for a in STATES for b, c in _forward(roles, a)[1].items()]
     return pd.DataFrame(made, columns=["conv_id", "segment", "before", "after", "cost"])
 
@@ -123,7 +122,7 @@ def _header(role: str, first: bool) -> str:
 
 
 def _render(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = _ordered(rows)
+    rows = rows.sort_values("number")
     start = rows["before"].iloc[0]
     made, first = [], start == ""
     for (_, r), (role, action, gap) in zip(rows.iterrows(), repair(list(rows["role"]), start, rows["after"].iloc[0])):
@@ -147,8 +146,14 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     turns = conversations.select(
         F.col("conv_id").cast("long").alias("conv_id"), F.col("turn").cast("long").alias("turn"),
         F.col("role").cast("string").alias("role"), F.col("text").cast("string").alias("text"),
-    ).withColumn("segment", F.coalesce(F.floor(F.col("turn") / SEGMENT), F.lit((1 << 62))))
-    costs = turns.groupBy("conv_id", "segment").applyInPandas(_costs, "conv_id long, segment long, before string, after string, cost double")
+    )
+    # copies of a row are told apart, so that many of them do not fall into one range
+    order = [F.col(c).asc_nulls_last() for c in ("conv_id", "turn", "role", "text")]
+    numbered = sequence_rows(turns.withColumn("copy", F.monotonically_increasing_id()), [*order, "copy"], "number").drop("copy")
+    firsts = stage(numbered.groupBy(F.col("conv_id").alias("c")).agg(F.min("number").alias("first")), "chat_starts")
+    turns = numbered.join(small(firsts), F.col("conv_id").eqNullSafe(F.col("c"))).drop("c")
+    turns = turns.withColumn("segment", F.floor((F.col("number") - F.col("first")) / SEGMENT)).drop("first")
+    costs = turns.select("conv_id", "segment", "number", "role").groupBy("conv_id", "segment").applyInPandas(_costs, "conv_id long, segment long, before string, after string, cost double")
     cuts = stage(costs.groupBy("conv_id").applyInPandas(_cuts, "conv_id long, segment long, before string, after string"), "chat_cuts")
     cuts = cuts.select(F.col("conv_id").alias("c"), F.col("segment").alias("s"), "before", "after")
     placed = turns.join(cuts, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("segment") == F.col("s"))).drop("c", "s")

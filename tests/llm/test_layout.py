@@ -7,6 +7,7 @@ from itertools import product
 
 import numpy as np
 
+from flightlake.llm import chat
 from flightlake.llm.chat import BETWEEN, INSERT, MERGE, NEXT, RELABEL, ROLES, format_chats, repair
 from flightlake.llm.packing import first_fit_decreasing, pack
 from flightlake.llm.queries import TOKENIZER
@@ -97,3 +98,19 @@ def test_cut_conversations_cost_as_much_as_whole_ones(spark):
     rendered = {r.conv_id: r.rendered for r in got if r.conv_id != 1}
     assert rendered == {None: "<|user|>\n", 2: "<|user|>\nhi"}
     assert "".join(r.rendered for r in sorted((r for r in got if r.conv_id == 1), key=lambda r: r.turn)).count("<|end|>") == sum(r.n_inserted + (r.action != "merge") for r in got if r.conv_id == 1) - 1
+
+
+def test_segments_are_bounded_whatever_the_turn_numbers(spark, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+    inner = chat._render
+
+    def watched(rows):
+        sizes.add(len(rows) > chat.SEGMENT)
+        return inner(rows)
+
+    monkeypatch.setattr(chat, "_render", watched)
+    # made-up turns: many share a number, have none, or are copies
+    rows = [(None, k % 3, "user", f"t{k}") for k in range(600)] + [(1, None, "assistant", f"t{k}") for k in range(600)] + [(2, 5, "user", "same")] * 600
+    got = format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == len(rows) and sizes.value == 0
+    assert sum(r.rendered.startswith("<|user|>") for r in got if r.conv_id == 2) == 1
