@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder of tables (documents, benchmark, conversations), whole tables in."""
+"""Each corpus operator as a job over a folder of tables (documents, benchmark, conversations, embeddings), whole tables in."""
 
 from __future__ import annotations
 
@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlake.llm import chat, decontaminate, host_quality, language, licences, line_dedup, near_documents, packing, secret_scan, sharding
+from flightlake.llm import (
+    chat,
+    decontaminate,
+    fill_middle,
+    fingerprints,
+    host_quality,
+    language,
+    licences,
+    line_dedup,
+    near_documents,
+    packing,
+    secret_scan,
+    sharding,
+    vector_codes,
+)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -75,3 +89,21 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation with legal roles, rendered for training."""
     return chat.format_chats(table(spark, folder, "conversations"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the group of near fingerprints that it belongs to."""
+    return fingerprints.near_fingerprints(table(spark, folder, "documents"))
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was arranged for filling in its middle, with digests of the example and of the text rebuilt from it."""
+    examples = fill_middle.restored(fill_middle.fill_in_middle(table(spark, folder, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.col("text_sha256").alias("restored_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding and its error, with a digest of the codebooks."""
+    codes, books = vector_codes.compress(table(spark, folder, "embeddings"))
+    digest = None if books is None else vector_codes.codebook_digest(books)
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).cast("string").alias("codebooks_sha256"))
