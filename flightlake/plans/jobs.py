@@ -387,9 +387,8 @@ def rebuild_history(spark: SparkSession, root: str, store: str | None = None) ->
 def rebuild_history_dates(spark: SparkSession, root: str, dates: Iterable[dt.date] = (dt.date(2024, 3, 5),), store: str | None = None) -> DataFrame:
     """Rebuild only the chosen UTC dates of the history from every snapshot; other dates stay as they are.
 
-    The rebuilt rows of those dates are staged once, then written with dynamic
-    partition overwrite; a chosen date without rows is emptied by a static
-    partition overwrite. Returns the rebuilt rows of the chosen dates.
+    The rebuilt rows of those dates are staged once, then take the place of what is stored for them; a chosen date
+    without rows is emptied. Returns the rebuilt rows of the chosen dates.
     """
     dates = sorted(set(dates))
     work = run_folder(spark, "rebuild_history_dates")
@@ -400,9 +399,8 @@ def rebuild_history_dates(spark: SparkSession, root: str, dates: Iterable[dt.dat
     rows.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(schemas.HISTORY).parquet(staged_path)
     present = {r[0] for r in staged.select("contact_date").distinct().collect()}
-    history = K.table_path(store, "aircraft_vector")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("contact_date").parquet(history)
-    K.empty_partitions(spark, history, schemas.HISTORY, "contact_date", [d for d in dates if d not in present])
+    K.history_table(store).replace(staged)
+    K.empty_partitions(spark, K.table_path(store, "aircraft_vector"), schemas.HISTORY, "contact_date", [d for d in dates if d not in present])
     return K.read_history(spark, store).where(F.col("contact_date").isin(dates))
 
 
@@ -410,22 +408,14 @@ def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The history after merging the cleaned feed one UTC feed day at a time, in arrival order."""
     store = run_folder(spark, "upsert_vectors")
     K.ensure_tables(spark, store)
-    # Stage the cleaned feed once, by feed day, and learn every day's touched
-    # contact dates in the same pass over the stage; each merge is then one job.
+    # the cleaned feed is staged once, by feed day, so that no merge reads the other days
     staged_path = f"{store}/staged_batches"
     found = F.regexp_extract(F.col("feed_file"), r"(\d{4}-\d{2}-\d{2})", 1)
     feed_day = F.when(found != "", found).otherwise("undated")
     transform_vectors(spark, root).withColumn("_feed_day", feed_day).write.partitionBy("_feed_day").parquet(staged_path)
     staged = spark.read.schema(T.StructType(schemas.CLEANED_STAGED.fields + [T.StructField("_feed_day", T.StringType())])).parquet(staged_path)
-    touched = {
-        r["_feed_day"]: r["dates"]
-        for r in staged.where(F.col("icao").isNotNull() & F.col("last_contact").isNotNull())
-        .groupBy("_feed_day")
-        .agg(F.collect_set(utc_date(F.col("last_contact"))).alias("dates"))
-        .collect()
-    }
-    for day in sorted(touched):
-        K.upsert_vectors(staged.where(F.col("_feed_day") == day).drop("_feed_day"), store, touched=touched[day])
+    for day in sorted(r[0] for r in staged.select("_feed_day").distinct().collect()):
+        K.upsert_vectors(staged.where(F.col("_feed_day") == day).drop("_feed_day"), store)
     return K.read_history(spark, store)
 
 
@@ -521,4 +511,4 @@ def stream_area_watch(spark: SparkSession, root: str) -> DataFrame:
     K.empty_frame(spark, feeds.WATCH).write.partitionBy("contact_date").parquet(watch)
     q = feeds.stream_area_watch(stream_landed_table(spark, root, "state_vectors"), areas, _t(spark, root, "airline_list"), watch, f"{work}/_checkpoint")
     q.awaitTermination()
-    return spark.read.schema(feeds.WATCH).parquet(watch).select(*feeds.WATCH_COLUMNS)
+    return feeds.watch_table(watch).read(spark).select(*feeds.WATCH_COLUMNS)

@@ -2,8 +2,8 @@
 
 A store is a folder with five Parquet tables: aircraft_vector (the vector
 history, partitioned by UTC contact date), airline, equipment, airport and
-route. Dimension tables are replaced in full; the history is merged by key,
-rewriting only the date partitions a batch touches.
+route. Dimension tables are replaced in full; the history is merged by key:
+batches are appended, resolved on read and compacted on a schedule.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from flightlake import schemas
 from flightlake.functions import parse_decimal_text, parse_integer_text, utc_date
-from flightlake.operators.ordering import keep_last
 from flightlake.session import stage
+from flightlake.sinks.merged import COMPACT_SHARE, MERGED, KeyedTable
 
 TABLES: dict[str, T.StructType] = {
     "aircraft_vector": schemas.HISTORY,
@@ -63,8 +63,15 @@ def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def history_table(root: str) -> KeyedTable:
+    """The vector history of a store: one row per aircraft and contact second, the latest arrival."""
+    return KeyedTable(table_path(root, "aircraft_vector"), schemas.HISTORY, tuple(schemas.HISTORY_KEY), arrival_order, "contact_date")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table read back with its declared schema."""
+    if name == "aircraft_vector":
+        return history_table(root).read(spark)
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
@@ -86,9 +93,13 @@ def ensure_tables(spark: SparkSession, root: str) -> list[str]:
 def overwrite(rows: DataFrame, root: str, name: str) -> None:
     """Replace a stored table by `rows`, whose work is done and staged before any old file goes.
 
-    All partitions are replaced, also where the session prefers dynamic overwrites.
+    All partitions are replaced, also where the session prefers dynamic overwrites. Rows of the history must hold each
+    key once.
     """
-    writer = stage(rows, f"new_{name}").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    rows = stage(rows, f"new_{name}")
+    if name == "aircraft_vector":
+        rows = rows.withColumn(MERGED, F.lit(True))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if name in PARTITIONS:
         writer = writer.partitionBy(*PARTITIONS[name])
     writer.parquet(table_path(root, name))
@@ -194,42 +205,6 @@ def stage_dataset(df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def upsert(batch: DataFrame, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str | Column], partition: str, touched: Sequence | None = None) -> list:
-    """Insert or replace whole rows of `batch` into the table at `path`, by key.
-
-    Among all arrivals of a key the row with the greatest `order` is stored, so
-    merging is idempotent and does not depend on how rows are split into
-    batches. Only the `partition` values the batch touches are read and
-    rewritten (dynamic partition overwrite); the partition must derive from the
-    key so a key never moves. Callers that already know the touched values
-    (for example from a staged batch) pass them as `touched`, which makes the
-    merge a single job. Returns the touched partition values.
-    """
-    spark = batch.sparkSession
-    deduped = keep_last(batch.select(*schema.names), keys, order)
-    if touched is None:
-        deduped = deduped.persist()
-    try:
-        if touched is None:
-            touched = [r[0] for r in deduped.select(partition).distinct().collect()]
-        touched = [t for t in touched if t is not None]
-        if not touched:
-            return []
-        old = spark.read.schema(schema).parquet(path).where(F.col(partition).isin(touched))
-        merged = keep_last(old.unionByName(deduped), keys, order)
-        # keep_last leaves rows hash-partitioned on the key, which spreads a busy
-        # aircraft over many tasks; no repartition by date, which would not.
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(path)
-        )
-        return touched
-    finally:
-        deduped.unpersist()
-
-
 def history_rows(cleaned: DataFrame, order: Sequence[str] = ("feed_file", "feed_pos")) -> DataFrame:
     """Cleaned, tagged vectors (13 columns plus the two order columns) to stored history rows.
 
@@ -246,10 +221,14 @@ def history_rows(cleaned: DataFrame, order: Sequence[str] = ("feed_file", "feed_
     )
 
 
-def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos"), touched: Sequence | None = None) -> list:
-    """Merge cleaned, tagged vectors into the history by (icao, last_contact); returns touched dates."""
-    rows = history_rows(cleaned, order)
-    return upsert(rows, table_path(root, "aircraft_vector"), schemas.HISTORY, schemas.HISTORY_KEY, arrival_order(), "contact_date", touched)
+def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos")) -> None:
+    """Merge cleaned, tagged vectors into the history by (icao, last_contact); the latest arrival of a key counts."""
+    history_table(root).append(history_rows(cleaned, order))
+
+
+def compact_history(spark: SparkSession, root: str, share: float = COMPACT_SHARE) -> list:
+    """Rewrite the dates of the history to which much was appended since they were last compacted; returns them."""
+    return history_table(root).compact(spark, share)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Every stream reads files with a checkpoint, so a restart resumes with the
 files not yet committed. Append-only outputs use the Parquet file sink, which
-commits each micro-batch exactly once. Keyed outputs use foreachBatch with the
-keyed upsert, which is idempotent: a micro-batch replayed after a failure
-leaves the same table. There is no watermark, so rows of any age are merged.
+commits each micro-batch exactly once. Keyed outputs use foreachBatch with a
+merge by key, which is idempotent: a micro-batch replayed after a failure
+leaves the same table. A merge appends; every COMPACT_EVERY batches, partitions
+that grew much are compacted. There is no watermark, so rows of any age are merged.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from flightlake.functions import utc_date
 from flightlake.operators.areas import area_index
 from flightlake.operators.traffic import NEAR_COLUMNS, aircraft_near_areas
 from flightlake.operators.vectors import quarantine_vectors, transform_vectors
-from flightlake.sinks.store import arrival_order, upsert, upsert_vectors
+from flightlake.sinks.merged import COMPACT_EVERY, KeyedTable
+from flightlake.sinks.store import arrival_order, compact_history, upsert_vectors
 from flightlake.sources.snapshots import explode_vectors, spread, with_payload_check
 
 WATCH = T.StructType(
@@ -42,6 +44,15 @@ QUARANTINE_REASONS = T.StructType(
 )
 
 
+def watch_table(path: str) -> KeyedTable:
+    """The aircraft seen in every area: one row per area, aircraft and contact second."""
+    return KeyedTable(path, WATCH, ("site_id", "icao", "last_contact"), arrival_order, "contact_date")
+
+
+def _due(batch_id: int) -> bool:
+    return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -61,16 +72,18 @@ def stream_quarantine_vectors(feed: DataFrame, output: str, checkpoint: str, ava
 
 
 def stream_upsert_vectors(feed: DataFrame, airlines: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Merge the cleaned feed into the vector history of `store`, one keyed upsert per micro-batch."""
+    """Merge the cleaned feed into the vector history of `store`, one merge per micro-batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_vectors(transform_vectors(batch, airlines), store)
+        if _due(batch_id):
+            compact_history(batch.sparkSession, store)
 
     return _start(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the aircraft seen in every area's box: keyed upsert on (site_id, icao, last_contact).
+    """Maintain the aircraft seen in every area's box, merged by (site_id, icao, last_contact).
 
     The areas' grid index is built and size-checked once, not per micro-batch.
     """
@@ -82,7 +95,9 @@ def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, ou
             near.withColumn("contact_date", utc_date(F.col("last_contact")))
             .withColumnsRenamed({"feed_file": "src_file", "feed_pos": "src_pos"})
         )
-        upsert(rows, output, WATCH, ["site_id", "icao", "last_contact"], arrival_order(), "contact_date")
+        watch_table(output).append(rows)
+        if _due(batch_id):
+            watch_table(output).compact(batch.sparkSession)
 
     return _start(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -110,6 +125,8 @@ def ingest_incremental(snapshots: DataFrame, airlines: DataFrame, store: str, qu
             )
             cleaned = transform_vectors(explode_vectors(parsed, ["snapshot_id"]), airlines, keep=("snapshot_id", "pos"))
             upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
+            if _due(batch_id):
+                compact_history(batch.sparkSession, store)
         finally:
             parsed.unpersist()
 

@@ -33,7 +33,8 @@ def test_upsert_is_idempotent_and_last_arrival_wins(spark, tmp):
     K.ensure_tables(spark, tmp)
     first = _cleaned(spark, [("f1", 0, "a", "A1", MAR5 + 10, 100.0), ("f1", 1, "b", "B1", MAR5 + DAY + 5, 7.0)])
     second = _cleaned(spark, [("f2", 0, "a", None, MAR5 + 10, None), ("f0", 0, "b", "OLD", MAR5 + DAY + 5, 1.0)])
-    assert sorted(K.upsert_vectors(first, tmp)) == [dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
+    K.upsert_vectors(first, tmp)
+    assert sorted(d for _, _, d in _history(spark, tmp).values()) == [dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
     K.upsert_vectors(second, tmp)
     once = _history(spark, tmp)
     assert once[("a", MAR5 + 10)] == (None, None, dt.date(2024, 3, 5))  # a later NULL overwrites
@@ -43,15 +44,36 @@ def test_upsert_is_idempotent_and_last_arrival_wins(spark, tmp):
     assert _history(spark, tmp) == once
 
 
-def test_upsert_rewrites_only_touched_dates(spark, tmp):
+def _files(spark, root):
+    """Files of the history by date."""
+    out = {}
+    for r in spark.read.parquet(K.table_path(root, "aircraft_vector")).select("contact_date", F.input_file_name().alias("f")).distinct().collect():
+        out.setdefault(r.contact_date.day, set()).add(r.f)
+    return out
+
+
+def test_a_late_row_leaves_the_files_of_its_date(spark, tmp):
+    K.ensure_tables(spark, tmp)
+    K.upsert_vectors(_cleaned(spark, [("f1", k, f"a{k}", "A", MAR5 + k, 1.0) for k in range(30)] + [("f1", 99, "a", "A", MAR5 + DAY, 1.0)]), tmp)
+    assert K.compact_history(spark, tmp) == [dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
+    before = _files(spark, tmp)
+    K.upsert_vectors(_cleaned(spark, [("f2", 0, "a3", "LATE", MAR5 + 3, 2.0)]), tmp)
+    after = _files(spark, tmp)
+    assert after[6] == before[6] and before[5] < after[5]
+    assert _history(spark, tmp)["a3", MAR5 + 3] == ("LATE", 2.0, dt.date(2024, 3, 5)) and len(_history(spark, tmp)) == 31
+
+
+def test_compaction_waits_for_a_share_and_changes_no_row(spark, tmp):
     K.ensure_tables(spark, tmp)
-    K.upsert_vectors(_cleaned(spark, [("f1", 0, "a", "A", MAR5, 1.0), ("f1", 1, "a", "A", MAR5 + DAY, 1.0)]), tmp)
-    path = K.table_path(tmp, "aircraft_vector")
-    before = {r.contact_date: r.f for r in spark.read.parquet(path).select("contact_date", F.input_file_name().alias("f")).collect()}
-    K.upsert_vectors(_cleaned(spark, [("f2", 0, "c", "C", MAR5 + 60, 2.0)]), tmp)
-    after = {r.contact_date: r.f for r in spark.read.parquet(path).select("contact_date", F.input_file_name().alias("f")).collect()}
-    assert after[dt.date(2024, 3, 6)] == before[dt.date(2024, 3, 6)]
-    assert after[dt.date(2024, 3, 5)] != before[dt.date(2024, 3, 5)]
+    K.upsert_vectors(_cleaned(spark, [("f1", k, f"a{k}", "A", MAR5 + k, 1.0) for k in range(30)]), tmp)
+    K.compact_history(spark, tmp)
+    for n in (2, 3):  # 2, then 4 of 30 rows appended
+        K.upsert_vectors(_cleaned(spark, [(f"f{n}", k, f"a{k}", f"V{n}", MAR5 + k, None) for k in range(2)]), tmp)
+        once = _history(spark, tmp)
+        assert K.compact_history(spark, tmp) == [dt.date(2024, 3, 5)] * (n == 3)
+        assert _history(spark, tmp) == once and once["a1", MAR5 + 1][0] == f"V{n}"
+    assert spark.read.parquet(K.table_path(tmp, "aircraft_vector")).count() == 30
+    assert K.compact_history(spark, tmp, share=0) == []
 
 
 def test_upsert_rejects_null_keys_and_checks_columns(spark, tmp):
