@@ -7,6 +7,7 @@ from flightlake.functions.geo import (
     area_error,
     bounding_box,
     earth_radius,
+    great_circle_km,
     normalized_bounds,
     position_error,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "bounding_box",
     "earth_radius",
     "finite",
+    "great_circle_km",
     "nan_to_null",
     "normalized_bounds",
     "parse_decimal_text",

@@ -1,62 +1,62 @@
-"""Flight segments: each aircraft's contacts split into flights at long gaps.
+"""Runs of contacts: each aircraft's history split at long gaps into flights, or into episodes of one state.
 
-A window over all contacts of an aircraft would put a very busy transponder
-in one task. Contacts are unique per (icao, second), so an (icao, hour)
-group never holds more than 3,600 rows: the ordering windows run per
-aircraft-hour, and what crosses an hour boundary (the previous contact, the
-running segment count) is carried through a small per-hour table whose size
-grows with the time span, not with the data.
+A window over all contacts of an aircraft would put a very busy transponder in one task. Contacts are unique per
+(aircraft, second), so an aircraft-hour never holds more than 3,600 rows. The contacts of each hour are first reduced
+to pieces without a break; the windows that join pieces over hour borders then see only those. Their number grows with
+the time span, not with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable, Sequence
 
-from flightlake.session import stage
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 SEGMENT_GAP_S = 1200
 
 
-def flight_segments(points: DataFrame, gap_s: int = SEGMENT_GAP_S) -> DataFrame:
-    """One row per (icao, segment): a new segment starts when the gap to the previous contact exceeds `gap_s`.
+def contact_runs(points: DataFrame, key: str, measures: dict[str, tuple[Column, Callable[[str], Column]]], gap_s: int = SEGMENT_GAP_S, same: Sequence[str] = ()) -> DataFrame:
+    """One row per longest run of neighbouring contacts of `key`: key, segment, the `same` columns and the measures.
 
-    `points` holds one row per (icao, last_contact) with callsign, airline,
-    latitude, longitude and baro_altitude (a cleaned, deduplicated history).
-    Segments are numbered 1, 2, ... per aircraft in time order.
+    A run ends where the gap to the next contact exceeds `gap_s` or one of the columns `same` changes. Runs of a key are
+    numbered 1, 2, ... in time order. `points` has one row per (key, last_contact). A measure is an aggregate over contacts and the
+    function that combines its values over the pieces of a run, as (F.count("*"), F.sum).
     """
     t = F.col("last_contact")
-    # Four branches below read the points; stage them once as Parquet in the shared folder.
-    cols = ["icao", "last_contact", "callsign", "airline", "latitude", "longitude", "baro_altitude"]
-    pts = stage(points.select(*cols), "flight_points").withColumn("_hour", F.floor(t / 3600))
-    in_hour = Window.partitionBy("icao", "_hour").orderBy("last_contact")
-    pts = pts.withColumn("_prev", F.lag("last_contact").over(in_hour)).withColumn("_rank", F.row_number().over(in_hour))
+    in_hour = Window.partitionBy(key, "_hour").orderBy("last_contact")
+    changed = [~F.lag(c).over(in_hour).eqNullSafe(F.col(c)) for c in same]
+    new = F.lag(t).over(in_hour).isNull() | (t - F.lag(t).over(in_hour) > gap_s)
+    for c in changed:
+        new = new | c
+    marked = points.withColumn("_hour", F.floor(t / 3600)).withColumn("_new", new.cast("int"))
+    pieces = marked.withColumn("_piece", F.sum("_new").over(in_hour)).groupBy(key, "_hour", "_piece", *same)
+    pieces = pieces.agg(F.min(t).alias("_from"), F.max(t).alias("_to"), *[first.alias(name) for name, (first, _) in measures.items()])
 
-    hours = pts.groupBy("icao", "_hour").agg(F.max("last_contact").alias("_hour_last"))
-    by_hour = Window.partitionBy("icao").orderBy("_hour")
-    hours = hours.withColumn("_prev_hour_last", F.lag("_hour_last").over(by_hour)).drop("_hour_last")
+    by_time = Window.partitionBy(key).orderBy("_from")
+    new = F.lag("_to").over(by_time).isNull() | (F.col("_from") - F.lag("_to").over(by_time) > gap_s)
+    for c in same:
+        new = new | ~F.lag(c).over(by_time).eqNullSafe(F.col(c))
+    numbered = pieces.withColumn("_new", new.cast("int")).withColumn("segment", F.sum("_new").over(by_time))
+    return numbered.groupBy(key, "segment", *same).agg(*[combine(name).alias(name) for name, (_, combine) in measures.items()])
 
-    flagged = (
-        pts.join(hours, ["icao", "_hour"])
-        .withColumn("_prev", F.when(F.col("_rank") == 1, F.col("_prev_hour_last")).otherwise(F.col("_prev")))
-        .withColumn("_new", (F.col("_prev").isNull() | (t - F.col("_prev") > gap_s)).cast("int"))
-    )
 
-    starts = flagged.groupBy("icao", "_hour").agg(F.sum("_new").alias("_starts"))
-    carried = starts.withColumn(
-        "_before", F.coalesce(F.sum("_starts").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_starts")
-    numbered = flagged.join(carried, ["icao", "_hour"]).withColumn(
-        "segment", (F.col("_before") + F.sum("_new").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))).cast("bigint")
-    )
-    first = F.min(F.struct("last_contact", "callsign", "airline", "latitude", "longitude"))
-    last = F.max(F.struct("last_contact", "latitude", "longitude"))
-    return numbered.groupBy("icao", "segment").agg(
-        first.alias("_first"),
-        last.alias("_last"),
-        F.count(F.lit(1)).alias("contacts"),
-        F.max("baro_altitude").alias("max_baro_altitude"),
-    ).select(
+def flight_segments(points: DataFrame, gap_s: int = SEGMENT_GAP_S) -> DataFrame:
+    """One row per (icao, segment): a new segment starts when the gap to the previous contact exceeds `gap_s`.
+
+    `points` holds one row per (icao, last_contact) with callsign, airline, latitude, longitude and baro_altitude (a
+    cleaned, deduplicated history). callsign and airline are those of the first contact; known_airline is that of the
+    first contact with one.
+    """
+    tagged = F.when(F.col("airline").isNotNull(), F.struct("last_contact", "airline"))
+    measures = {
+        "_first": (F.min(F.struct("last_contact", "callsign", "airline", "latitude", "longitude")), F.min),
+        "_last": (F.max(F.struct("last_contact", "latitude", "longitude")), F.max),
+        "_tagged": (F.min(tagged), F.min),
+        "contacts": (F.count(F.lit(1)), F.sum),
+        "max_baro_altitude": (F.max("baro_altitude"), F.max),
+    }
+    return contact_runs(points, "icao", measures, gap_s).select(
         "icao",
         "segment",
         F.col("_first.last_contact").alias("first_contact"),
@@ -69,4 +69,5 @@ def flight_segments(points: DataFrame, gap_s: int = SEGMENT_GAP_S) -> DataFrame:
         F.col("_last.latitude").alias("end_latitude"),
         F.col("_last.longitude").alias("end_longitude"),
         "max_baro_altitude",
+        F.col("_tagged.airline").alias("known_airline"),
     )

@@ -137,6 +137,11 @@ def keep_last_vectors(df: DataFrame, keys: Sequence[str] = ("icao24", "last_cont
     return keep_last(df, keys, order)
 
 
+def valid_positions(df: DataFrame) -> DataFrame:
+    """Rows whose position is present and in range: those that quarantine_vectors does not list."""
+    return df.where(position_error(F.col("latitude"), F.col("longitude")).isNull())
+
+
 def quarantine_vectors(df: DataFrame) -> DataFrame:
     """Rows failing the position check with the first reason: no_position, bad_latitude, bad_longitude."""
     lat, lon = F.col("latitude"), F.col("longitude")

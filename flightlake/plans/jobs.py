@@ -22,6 +22,8 @@ from flightlake.operators import areas as A
 from flightlake.operators import captures as C
 from flightlake.operators import flights as FL
 from flightlake.operators import reference as R
+from flightlake.operators import routes as RT
+from flightlake.operators import separation as SP
 from flightlake.operators import traffic as TR
 from flightlake.operators import vectors as V
 from flightlake.operators.ordering import keep_last
@@ -191,7 +193,13 @@ def flight_segments(spark: SparkSession, root: str) -> DataFrame:
     """Every aircraft's history split into flights at gaps of more than 20 minutes between contacts."""
     cleaned = transform_vectors(spark, root)
     history = keep_last(cleaned, schemas.HISTORY_KEY, ["feed_file", "feed_pos"])
-    return FL.flight_segments(history)
+    return FL.flight_segments(history).drop("known_airline")
+
+
+def separation_losses(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of airborne aircraft that came closer than 5 nautical miles and 1000 feet, with their closest approach."""
+    contacts = _t(spark, root, "state_vectors").unionByName(_t(spark, root, "track_vectors"))
+    return SP.separation_losses(V.keep_last_vectors(contacts))
 
 
 def airline_daily_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -251,6 +259,39 @@ def route_airport_check(spark: SparkSession, root: str) -> DataFrame:
     return R.route_airport_check(routes, airline_ids, airport_ids)
 
 
+def _stored_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport table as replace_airports stores it."""
+    return K.airport_rows(SR.resolve_airport_rows(_t(spark, root, "airport_list")))[0]
+
+
+def _stored_routes(spark: SparkSession, root: str) -> DataFrame:
+    """The route table as replace_routes stores it."""
+    return K.route_rows(SR.sequence_route_list(_t(spark, root, "route_list")))
+
+
+def route_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Every route with the names of its airline, airports and equipment, and its length."""
+    airlines = SR.resolve_airline_list(_t(spark, root, "airline_list"))
+    equipment = SR.resolve_equipment_list(_t(spark, root, "equipment_list"))
+    return RT.route_catalogue(_stored_routes(spark, root), airlines, _stored_airports(spark, root), equipment)
+
+
+def route_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Flights of the tracked aircraft counted per stored route and airline, by the airports nearest their ends."""
+    located = V.valid_positions(_t(spark, root, "track_vectors"))
+    cleaned = V.transform_vectors(located, _t(spark, root, "airline_list"))
+    flights = FL.flight_segments(keep_last(cleaned, schemas.HISTORY_KEY, ["feed_file", "feed_pos"]))
+    flights = flights.drop("airline").withColumnRenamed("known_airline", "airline")
+    return RT.route_observations(flights, _stored_airports(spark, root), RT.route_pairs(_t(spark, root, "route_list")))
+
+
+def reachable_airports(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
+    """Every airport that the stored routes reach from `origin`, by default the airport nearest to the default site."""
+    airports = _stored_airports(spark, root)
+    origin = origin or RT.nearest_airport(airports, *V.DEFAULT_SITE[:2])
+    return RT.reachable_airports(RT.route_pairs(_t(spark, root, "route_list")), airports, origin)
+
+
 # ---------------------------------------------------------------- snapshots and captures
 
 def decode_state_vectors(spark: SparkSession, root: str) -> DataFrame:

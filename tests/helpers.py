@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-LANDED = ["state_vectors", "snapshots", "airline_list", "equipment_list", "airport_list", "route_list", "sites"]
+LANDED = ["state_vectors", "track_vectors", "snapshots", "airline_list", "equipment_list", "airport_list", "route_list", "sites"]
 
 
 def data_dir(sf: str) -> str:
