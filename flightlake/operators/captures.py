@@ -10,14 +10,15 @@ the chosen ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlake import schemas
 from flightlake.functions import round_half_away
 from flightlake.session import stage
-from flightlake.sources.remote import fetch_snapshots
-from flightlake.sources.snapshots import with_payload_check
+from flightlake.sources.remote import Transport, fetch_snapshots
+from flightlake.sources.snapshots import decode_state_vectors, with_payload_check
 
 _KEY = ["_b0", "_b1", "_b2", "_b3"]
 
@@ -167,6 +168,38 @@ def capture_box_check(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def landed_captures(spark: SparkSession, path: str) -> DataFrame:
+    """The capture table at `path`; empty if nothing has landed there."""
+    try:
+        return spark.read.schema(schemas.CAPTURES).parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CAPTURES.fields])
+
+
+def replay_or_fetch(areas: DataFrame, captures_path: str, transport: Transport, key: str = "site_id", partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(vectors, rejected captures) of every area: its latest capture replayed, or else its box fetched and kept.
+
+    `areas` carries `key` and lat_min, lat_max, lon_min, lon_max of valid boxes. Each distinct box without a capture is
+    fetched once through `transport`, and every answer lands in the capture table at `captures_path`, so that a second
+    run fetches nothing. Vectors are (key, fetched, pos, 17 fields); fetched tells whether this run fetched the box. A
+    capture that cannot be decoded gives no vectors, is listed with its reason and is not fetched again.
+    """
+    spark = areas.sparkSession
+    # staged before anything lands, since a plan over the capture table would see what is added to it
+    known = stage(resolve_snapshots(areas, landed_captures(spark, captures_path), key), "known_captures")
+    missing = known.where(~F.col("hit")).select(*schemas.BOUNDS).distinct()
+    if missing.limit(1).count():
+        write_captures(fetch_snapshots(missing, transport, partitions), captures_path)
+    captures = landed_captures(spark, captures_path)
+    chosen = resolve_snapshots(areas, captures, key).select(key, "snapshot_id")
+    chosen = stage(chosen.join(known.select(key, (~F.col("hit")).alias("fetched")), key), "chosen_captures")
+    # areas that share a box share its capture, which is decoded once
+    vectors, rejects = decode_state_vectors(payloads_of(captures, chosen), reuse=True)
+    return chosen.join(vectors, "snapshot_id").select(key, "fetched", "pos", *schemas.RAW_VECTOR_NAMES), rejects
+
+
 def snapshots_for_areas(areas: DataFrame, captures_path: str, transport=None, offline: bool = True, capture: bool = True, key: str = "site_id", partitions: int | None = None) -> DataFrame:
     """The snapshot for every area: replayed from its latest capture, else fetched (and landed).
 
@@ -179,12 +212,7 @@ def snapshots_for_areas(areas: DataFrame, captures_path: str, transport=None, of
     re-evaluation would fetch again. Returns (key, snapshot_id, payload).
     """
     spark = areas.sparkSession
-    try:
-        captures = spark.read.schema(schemas.CAPTURES).parquet(captures_path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e):
-            raise
-        captures = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CAPTURES.fields])
+    captures = landed_captures(spark, captures_path)
     resolved = resolve_snapshots(areas, captures, key)
     # Fix the decision before anything lands: a plan that read the capture table
     # both before and after the append could reuse the stale scan for both.

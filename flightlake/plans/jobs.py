@@ -28,11 +28,12 @@ from flightlake.operators import traffic as TR
 from flightlake.operators import vectors as V
 from flightlake.operators.ordering import keep_last
 from flightlake.session import run_folder
+from flightlake.sinks import loads as L
 from flightlake.sinks import store as K
 from flightlake.sources import reference as SR
 from flightlake.sources import snapshots as SS
 from flightlake.sources.tables import landed_table, stream_landed_table
-from flightlake.streaming import feeds
+from flightlake.streaming import alerts, feeds
 
 
 class RejectedCapture(RuntimeError):
@@ -503,6 +504,11 @@ def stage_dataset(spark: SparkSession, root: str) -> DataFrame:
     return K.stage_dataset(cleaned, schemas.CLEANED_STAGED, f"{out}/cleaned")
 
 
+def daily_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The log of the daily loads of all landed snapshots, one row per run; a given `store` is resumed."""
+    return L.daily_load(_t(spark, root, "snapshots"), _t(spark, root, "airline_list"), store or run_folder(spark, "daily_load"))
+
+
 # ---------------------------------------------------------------- streams
 
 def ingest_incremental(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -544,6 +550,13 @@ def stream_upsert_vectors(spark: SparkSession, root: str, store: str | None = No
     return K.read_history(spark, work)
 
 
+def stream_emergency_alerts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The alerts after streaming all tracked flights through the emergency watch; a given `store` is resumed."""
+    work = store or run_folder(spark, "stream_emergency_alerts")
+    alerts.stream_emergency_alerts(stream_landed_table(spark, root, "track_vectors"), work, f"{work}/_checkpoint").awaitTermination()
+    return alerts.read_alerts(spark, work)
+
+
 def stream_area_watch(spark: SparkSession, root: str) -> DataFrame:
     """The watch table after streaming the whole feed through the per-site keyed merge."""
     work = run_folder(spark, "stream_area_watch")

@@ -37,7 +37,8 @@ class KeyedTable:
     order: Callable[[], list[Column]]
     partition: str
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """The rows as they lie: each key's stored row and whatever was appended since, marked by `MERGED`."""
         return spark.read.schema(T.StructType([*self.schema.fields, T.StructField(MERGED, T.BooleanType())])).parquet(self.path)
 
     def _write(self, rows: DataFrame, merged: bool, mode: str) -> None:
@@ -54,8 +55,8 @@ class KeyedTable:
         self._write(rows, True, "overwrite")
 
     def read(self, spark: SparkSession, only: Column | None = None) -> DataFrame:
-        """One row per key. `only`, a condition on the partition column, also limits which partitions are looked at."""
-        stored = self._stored(spark)
+        """One row per key. `only`, a condition on key columns or the partition, also limits which partitions are looked at."""
+        stored = self.arrivals(spark)
         if only is not None:
             stored = stored.where(only)
         appended = F.col(MERGED).isNull() | ~F.col(MERGED)
@@ -69,7 +70,7 @@ class KeyedTable:
     def compact(self, spark: SparkSession, share: float = COMPACT_SHARE) -> list:
         """Rewrite the partitions whose appended rows are at least `share` of their compacted ones; returns their values."""
         held = F.coalesce(MERGED, F.lit(False))
-        counts = self._stored(spark).groupBy(self.partition).agg(F.count_if(held).alias("held"), F.count_if(~held).alias("new"))
+        counts = self.arrivals(spark).groupBy(self.partition).agg(F.count_if(held).alias("held"), F.count_if(~held).alias("new"))
         due = sorted(r[0] for r in counts.where((F.col("new") > 0) & (F.col("new") >= share * F.col("held"))).collect())
         if due:
             self.replace(self.read(spark, F.col(self.partition).isin(due)))

@@ -48,7 +48,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+def exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     try:
         spark.read.schema(schema).parquet(path)
         return True
@@ -80,7 +80,7 @@ def ensure_tables(spark: SparkSession, root: str) -> list[str]:
     created = []
     for name, schema in TABLES.items():
         path = table_path(root, name)
-        if _exists(spark, path, schema):
+        if exists(spark, path, schema):
             continue
         writer = empty_frame(spark, schema).write.mode("errorifexists")
         if name in PARTITIONS:

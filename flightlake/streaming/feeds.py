@@ -49,11 +49,13 @@ def watch_table(path: str) -> KeyedTable:
     return KeyedTable(path, WATCH, ("site_id", "icao", "last_contact"), arrival_order, "contact_date")
 
 
-def _due(batch_id: int) -> bool:
+def compaction_due(batch_id: int) -> bool:
+    """Whether keyed tables are compacted after this micro-batch."""
     return batch_id % COMPACT_EVERY == COMPACT_EVERY - 1
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query with a checkpoint: over all that has landed, or going on once a minute."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -62,13 +64,13 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 def stream_transform_vectors(feed: DataFrame, airlines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Clean and tag the feed as it lands, appending to a staged Parquet dataset."""
     cleaned = transform_vectors(feed, airlines).to(schemas.CLEANED_STAGED)
-    return _start(cleaned.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
+    return start_stream(cleaned.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
 
 
 def stream_quarantine_vectors(feed: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append feed rows with a missing or out-of-range position to a quarantine dataset."""
     failing = quarantine_vectors(feed)
-    return _start(failing.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
+    return start_stream(failing.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, available_now)
 
 
 def stream_upsert_vectors(feed: DataFrame, airlines: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -76,10 +78,10 @@ def stream_upsert_vectors(feed: DataFrame, airlines: DataFrame, store: str, chec
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_vectors(transform_vectors(batch, airlines), store)
-        if _due(batch_id):
+        if compaction_due(batch_id):
             compact_history(batch.sparkSession, store)
 
-    return _start(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return start_stream(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -96,10 +98,10 @@ def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, ou
             .withColumnsRenamed({"feed_file": "src_file", "feed_pos": "src_pos"})
         )
         watch_table(output).append(rows)
-        if _due(batch_id):
+        if compaction_due(batch_id):
             watch_table(output).compact(batch.sparkSession)
 
-    return _start(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return start_stream(feed.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
 def ingest_incremental(snapshots: DataFrame, airlines: DataFrame, store: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -125,9 +127,9 @@ def ingest_incremental(snapshots: DataFrame, airlines: DataFrame, store: str, qu
             )
             cleaned = transform_vectors(explode_vectors(parsed, ["snapshot_id"]), airlines, keep=("snapshot_id", "pos"))
             upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
-            if _due(batch_id):
+            if compaction_due(batch_id):
                 compact_history(batch.sparkSession, store)
         finally:
             parsed.unpersist()
 
-    return _start(snapshots.writeStream.foreachBatch(merge), checkpoint, available_now)
+    return start_stream(snapshots.writeStream.foreachBatch(merge), checkpoint, available_now)
