@@ -4,7 +4,8 @@ Each job takes a SparkSession and the folder holding the landed tables
 (`state_vectors.parquet`, `snapshots.parquet`, `airline_list.parquet`, ...)
 and returns a DataFrame. Jobs that store tables write them into a new folder
 under the cluster's shared folder (spark.checkpoint.dir) and return what they
-stored, read back.
+stored, read back. Jobs that also list what they left out or could not use take
+`lists=`, the folder for those lists; each is a Parquet table there.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from flightlake.operators import separation as SP
 from flightlake.operators import traffic as TR
 from flightlake.operators import vectors as V
 from flightlake.operators.ordering import keep_last
-from flightlake.session import run_folder
+from flightlake.session import run_folder, stage
 from flightlake.sinks import loads as L
 from flightlake.sinks import store as K
 from flightlake.sources import reference as SR
@@ -44,6 +45,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return landed_table(spark, root, name)
 
 
+def _list_aside(rows: DataFrame, lists: str | None, name: str) -> None:
+    """Write a side list as the table `name` in the folder `lists`, by default a new one."""
+    rows.write.mode("overwrite").parquet(f"{lists or run_folder(rows.sparkSession, name)}/{name}")
+
+
 # ---------------------------------------------------------------- vectors
 
 def drop_unpositioned(spark: SparkSession, root: str) -> DataFrame:
@@ -136,17 +142,17 @@ def validate_areas(spark: SparkSession, root: str) -> DataFrame:
     return A.validate_areas(A.with_bounding_box(_sites(spark, root))).select("site_id", "error")
 
 
-def site_boxes(spark: SparkSession, root: str) -> DataFrame:
-    """Valid site boxes as a table of areas; invalid sites are written aside with their error."""
+def site_boxes(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
+    """Valid site boxes as a table of areas; invalid sites go to the list invalid_sites with their error."""
     valid, invalid = A.site_boxes(_sites(spark, root))
-    invalid.write.parquet(f"{run_folder(spark, 'site_boxes')}/invalid_sites")
+    _list_aside(invalid, lists, "invalid_sites")
     return valid
 
 
-def airport_boxes(spark: SparkSession, root: str, radius_km: float = 200.0) -> DataFrame:
-    """Valid boxes around every airport; airports with an invalid box are written aside."""
+def airport_boxes(spark: SparkSession, root: str, radius_km: float = 200.0, lists: str | None = None) -> DataFrame:
+    """Valid boxes around every airport; airports with an invalid box go to the list invalid_airports."""
     valid, invalid = A.airport_boxes(_t(spark, root, "airport_list"), radius_km)
-    invalid.write.parquet(f"{run_folder(spark, 'airport_boxes')}/invalid_airports")
+    _list_aside(invalid, lists, "invalid_airports")
     return valid
 
 
@@ -224,12 +230,12 @@ def replace_equipment(spark: SparkSession, root: str) -> DataFrame:
     return K.replace_equipment(SR.resolve_equipment_list(_t(spark, root, "equipment_list")), store)
 
 
-def replace_airports(spark: SparkSession, root: str) -> DataFrame:
-    """The stored airport table after a full replace; rows with non-numeric coordinates are written aside."""
+def replace_airports(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
+    """The stored airport table after a full replace; rows with non-numeric coordinates go to the list airport_rejects."""
     store = run_folder(spark, "replace_airports")
     airports = SR.resolve_airport_rows(_t(spark, root, "airport_list"))
     _, not_numbers = K.airport_rows(airports)
-    not_numbers.write.parquet(f"{store}/airport_rejects")
+    _list_aside(not_numbers, lists, "airport_rejects")
     return K.replace_airports(airports, store)
 
 
@@ -295,10 +301,10 @@ def reachable_airports(spark: SparkSession, root: str, origin: str | None = None
 
 # ---------------------------------------------------------------- snapshots and captures
 
-def decode_state_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Typed vectors of every accepted snapshot; rejected snapshots are written to a quarantine table."""
+def decode_state_vectors(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
+    """Typed vectors of every accepted snapshot; rejected ones go to the list rejected_snapshots with the reason."""
     vectors, rejects = SS.decode_state_vectors(_t(spark, root, "snapshots"), reuse=True)
-    rejects.write.parquet(f"{run_folder(spark, 'decode_state_vectors')}/quarantine")
+    _list_aside(rejects, lists, "rejected_snapshots")
     return vectors
 
 
@@ -320,11 +326,11 @@ def latest_captures(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_captures(_t(spark, root, "snapshots"))
 
 
-def resolve_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """For every valid site box: replayable from which capture, or to be fetched (written aside)."""
+def resolve_snapshots(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
+    """For every valid site box: replayable from which capture, or to be fetched (also in the list to_fetch)."""
     areas, _ = A.site_boxes(_sites(spark, root))
     resolved = C.resolve_snapshots(areas, _t(spark, root, "snapshots"))
-    resolved.where(~F.col("hit")).write.parquet(f"{run_folder(spark, 'resolve_snapshots')}/to_fetch")
+    _list_aside(resolved.where(~F.col("hit")), lists, "to_fetch")
     return resolved
 
 
@@ -378,23 +384,19 @@ def extract_live_data(spark: SparkSession, root: str) -> DataFrame:
     return K.stage_dataset(raw, schemas.DECODED_VECTORS, f"{run_folder(spark, 'extract_live_data')}/raw")
 
 
-def extract_around(spark: SparkSession, root: str) -> DataFrame:
+def extract_around(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
     """Raw vectors around every valid site, replayed from the latest capture of exactly its box.
 
-    Sites without a capture are written aside as boxes to fetch, and rejected
-    captures as a quarantine list. Each chosen capture is decoded once even when
-    several sites share its box.
+    Sites without a capture go to the list to_fetch, captures that cannot be decoded to the list rejected_captures. Each
+    chosen capture is decoded once even when several sites share its box.
     """
-    out = run_folder(spark, "extract_around")
     snapshots = _t(spark, root, "snapshots")
     areas, _ = A.site_boxes(_sites(spark, root))
-    resolved = C.resolve_snapshots(areas, snapshots).persist()
-    resolved.where(~F.col("hit")).write.parquet(f"{out}/to_fetch")
-    chosen_ids = resolved.where("hit").select("snapshot_id").distinct()
-    chosen = C.payloads_of(snapshots, chosen_ids)
-    vectors, rejects = SS.decode_state_vectors(chosen, reuse=True)
-    rejects.write.parquet(f"{out}/rejected_captures")
+    resolved = stage(C.resolve_snapshots(areas, snapshots), "resolved_areas")
+    _list_aside(resolved.where(~F.col("hit")), lists, "to_fetch")
     pairs = resolved.where("hit").select("site_id", "snapshot_id")
+    vectors, rejects = SS.decode_state_vectors(C.payloads_of(snapshots, pairs), reuse=True)
+    _list_aside(rejects, lists, "rejected_captures")
     return pairs.join(vectors, "snapshot_id").select("site_id", "snapshot_id", "pos", *schemas.RAW_VECTOR_NAMES)
 
 

@@ -27,9 +27,10 @@ def test_radius_and_box(spark, lat, lon, km, radius, lat1, lat2, lon1, lon2):
 
 
 def test_pole_gives_huge_longitudes_and_fails_validation(spark):
-    (r,) = A.validate_areas(A.with_bounding_box(_sites(spark, [(1, "pole", 90.0, 0.0, 1.0)]))).collect()
-    assert r.earth_radius_m if hasattr(r, "earth_radius_m") else True
-    assert abs(r.lon1) > 1e13 and r.error == "corner1_latitude" or r.error is not None
+    (r,) = A.validate_areas(A.with_bounding_box(A.with_earth_radius(_sites(spark, [(1, "pole", 90.0, 0.0, 1.0)])))).collect()
+    assert r.earth_radius_m == pytest.approx(6356752.3)
+    assert r.lon1 < -1e13 and r.lon2 > 1e13 and r.lat1 < 90 < r.lat2
+    assert r.error == "corner1_longitude"
 
 
 def test_validation_order_and_nulls(spark):

@@ -68,3 +68,19 @@ def test_strict_site_validation_fails_the_job(spark):
     assert jobs.validate_positions(spark, root).where("error IS NOT NULL").count() > 0
     with pytest.raises(Exception):
         jobs.validate_positions(spark, root, strict=True).collect()
+
+
+def test_side_lists_lie_where_the_caller_says(spark, tmp):
+    root = data_dir("odd")
+    boxes = {r.site_id for r in jobs.site_boxes(spark, root, lists=tmp).collect()}
+    invalid = {r.site_id: r.error for r in spark.read.parquet(f"{tmp}/invalid_sites").collect()}
+    sites = {r.site_id for r in spark.read.parquet(f"{root}/sites.parquet").collect()}
+    assert boxes | set(invalid) == sites and not boxes & set(invalid) and all(invalid.values())
+    hits = {r.site_id: r.hit for r in jobs.resolve_snapshots(spark, root, lists=tmp).collect()}
+    assert {r.site_id for r in spark.read.parquet(f"{tmp}/to_fetch").collect()} == {k for k, hit in hits.items() if not hit}
+    seen = {r.site_id for r in jobs.extract_around(spark, root, lists=f"{tmp}/around").collect()}
+    assert seen <= {k for k, hit in hits.items() if hit}
+    assert {r.site_id for r in spark.read.parquet(f"{tmp}/around/to_fetch").collect()} == boxes - {k for k, hit in hits.items() if hit}
+    rejected = {r.snapshot_id for r in spark.read.parquet(f"{tmp}/around/rejected_captures").collect()}
+    jobs.decode_state_vectors(spark, root, lists=tmp)
+    assert rejected <= {r.snapshot_id for r in spark.read.parquet(f"{tmp}/rejected_snapshots").collect()}

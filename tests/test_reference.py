@@ -18,7 +18,7 @@ def test_airlines_bind_by_header_and_keep_text(spark, tmp):
     # invented airline lines: reordered header, repeated id, 'NA', empty id, padding, U+FFFD
     _write(f"{tmp}/a/airlines.dat", [
         "airline-name\tairline-id",
-        "Blue Air\t0B",
+        "Zephyr Lines\t7Z",
         "Nord Air\tNA",
         " Padded \tPD",
         "First\tSK",
@@ -28,7 +28,7 @@ def test_airlines_bind_by_header_and_keep_text(spark, tmp):
         "Second\tSK",
     ])
     got = {r.id: r.name for r in SR.read_airlines(spark, f"{tmp}/a").collect()}
-    assert got == {"0B": "Blue Air", "NA": "Nord Air", "PD": " Padded ", "SK": "Second", "CF": "Caf� Air", "EM": "", "": "Nameless id"}
+    assert got == {"7Z": "Zephyr Lines", "NA": "Nord Air", "PD": " Padded ", "SK": "Second", "CF": "Caf� Air", "EM": "", "": "Nameless id"}
 
 
 def test_equipment_ids_stay_text(spark, tmp):
@@ -38,7 +38,7 @@ def test_equipment_ids_stay_text(spark, tmp):
 
 
 def test_airports_last_line_over_files_and_untrimmed(spark, tmp):
-    _write(f"{tmp}/p/a.dat", ["airport-id\tlatitude\tlongitude\tairport-name", "AAA\t-17.35\t-145.49\t" + "Anaa".ljust(40), "BBB\t\\N\tn/a\tB"])
+    _write(f"{tmp}/p/a.dat", ["airport-id\tlatitude\tlongitude\tairport-name", "AAA\t-12.25\t61.5\t" + "Quiet Field".ljust(40), "BBB\t\\N\tn/a\tB"])
     _write(f"{tmp}/p/b.dat", ["airport-name\tairport-id\tlatitude\tlongitude", "Second A\tAAA\t 1.5 \t2"])
     got = {r.id: (r.name, r.latitude, r.longitude) for r in SR.read_airports(spark, f"{tmp}/p").collect()}
     assert got == {"AAA": ("Second A", " 1.5 ", "2"), "BBB": ("B", "\\N", "n/a")}

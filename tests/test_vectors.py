@@ -102,9 +102,15 @@ def test_transform_has_no_python_and_no_vector_shuffle(spark):
     plan = jobs.transform_vectors(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    # the only exchanges build the small airline index; the vector side streams through
-    vector_scan = [line for line in plan.splitlines() if "state_vectors" in line]
-    assert vector_scan
+    # the only exchanges build the small airline index; nothing above the vector scan shuffles
+    above, scans = [], 0
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, node) for d, node in above if d < depth] + [(depth, line)]
+        if "state_vectors" in line:
+            scans += 1
+            assert not any("Exchange" in node for _, node in above)
+    assert scans and "Exchange" in plan
 
 
 def test_area_filter_reaches_the_scan(spark):
