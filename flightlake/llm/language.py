@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from flightlake.llm.sizing import without
-from flightlake.llm.words import text_bytes
+from flightlake.llm.words import SLICE_BYTES, slices, text_bytes
 from flightlake.session import stage
 
 WINDOW = 64
@@ -147,13 +147,12 @@ class LanguageModel:
                     w[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
         return self
 
-    def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The most probable language of each text, as its index, and its share of the pooled probabilities."""
-        data, offsets = text_bytes(column)
+    def pool(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """(rows, languages): the summed probabilities of every byte of each row."""
         length = np.diff(offsets)
         windows = -(-length // WINDOW)
         row = np.repeat(np.arange(len(length)), windows)
-        # each text starts a new window; what its last one lacks is 0
+        # each row starts a new window; what its last one lacks is 0
         read = np.zeros(len(row) * WINDOW, np.uint8)
         read[np.arange(len(data)) + np.repeat((np.cumsum(windows) - windows) * WINDOW - offsets[:-1], length)] = data
         read = read.reshape(-1, WINDOW)
@@ -161,9 +160,21 @@ class LanguageModel:
         for a in range(0, len(row), ROWS):
             own = np.ascontiguousarray(read[a : a + ROWS].T)
             np.add.at(pooled, row[a : a + ROWS], np.einsum("tcn,tn->nc", self.positions(own), (own != 0).astype(np.float32)))
+        return pooled
+
+    def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The most probable language of each text, as its index, and its share of the pooled probabilities.
+
+        About a megabyte is read at a time. A longer text is cut between windows and its parts are added up.
+        """
+        data, offsets = text_bytes(column)
+        pooled = np.zeros((len(column), len(self.languages)))
+        for a, b in slices(offsets):
+            for start in range(offsets[a], offsets[b], SLICE_BYTES):
+                end = min(start + SLICE_BYTES, offsets[b])
+                pooled[a:b] += self.pool(data[start:end], np.clip(offsets[a : b + 1], start, end) - start)
         total = pooled.sum(1)
-        best = pooled.argmax(1)
-        return best, np.where(total > 0, pooled.max(1) / np.maximum(total, 1e-9), 0.0)
+        return pooled.argmax(1), np.where(total > 0, pooled.max(1) / np.maximum(total, 1e-9), 0.0)
 
 
 def train(labelled: DataFrame) -> LanguageModel | None:

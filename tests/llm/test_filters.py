@@ -6,6 +6,8 @@ import random
 import textwrap
 from urllib.parse import quote
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlake.llm import language
@@ -160,3 +162,15 @@ def test_language_of_held_out_texts(spark):
     assert sum(got[k].lang_pred == lang for k, _, lang in held) >= 38
     assert all(got[k].lang_pred == "und" and got[k].score == 0 for k in (100, 101, 102))
     assert language.train(spark.createDataFrame([], "doc_id long, text string, lang string")) is None
+
+
+def test_long_texts_and_batches_pool_like_their_parts():
+    model = language.LanguageModel(["a", "b", "c"])
+    rng = random.Random(1)
+    texts = ["".join(rng.choice("abcdé \n") for _ in range(n)) for n in (5, 70, 3_000_000, 0, 64, 900_000, 300_000)]
+    whole = pa.array([*texts, None])
+    best, score = model.predict(whole)
+    for k, text in enumerate(texts):
+        raw = np.frombuffer(text.encode(), np.uint8)
+        pooled = model.pool(raw, np.array([0, len(raw)]))[0]
+        assert best[k] == pooled.argmax() and score[k] == pytest.approx(pooled.max() / max(pooled.sum(), 1e-9), abs=1e-9)
