@@ -13,9 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlake.llm.words import slices, text_bytes
+
 #: Characters of text per group on average: about a thousand sequences.
 GROUP_CHARS = 8_000_000
 #: Distinct words whose ids one Python worker remembers before it starts anew.
@@ -33,41 +36,53 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
-
-    def __call__(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(words) if w not in self.words]
-        if new:
-            if len(self.words) + len(new) > REMEMBERED:
-                self.words, self.ids, new = {}, [], list(dict.fromkeys(words))
-            for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.words[word] = len(self.ids)
-                self.ids.append(np.array(made.ids, np.uint32))
-        return np.concatenate([self.ids[k] for k in map(self.words.__getitem__, words)])
+        self.words: dict[str, np.ndarray] = {}
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin."""
+        lists = pc.split_pattern(pc.replace_substring(texts.fill_null("").cast(pa.large_string()), "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.words]
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words, new = {}, distinct
+        for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.words[word] = np.array(made.ids, np.uint32)
+        own = [self.words[w] for w in distinct]
+        width = np.fromiter(map(len, own), np.int64, len(own))
+        codes = words.indices.to_numpy(zero_copy_only=False)
+        made = width[codes]
+        end = np.concatenate([[0], np.cumsum(made)])
+        # each word's ids lie together in the dictionary; they are gathered word by word
+        place = np.arange(end[-1]) + np.repeat((np.cumsum(width) - width)[codes] - end[:-1], made)
+        ids = np.concatenate([np.zeros(0, np.uint32), *own])[place]
+        first = lists.offsets.to_numpy()
+        return ids, end[first - first[0]]
 
 
 def _pieces(definition, end: int, size: int, with_ids: bool):
     """Arrow function: doc_id, text -> pieces of at most `size` tokens, all but a text's last one full."""
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = Encoder(definition.value)
+        encode, last = Encoder(definition.value), np.array([end], "<u4")
         for batch in batches:
-            rows, ids = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = np.append(encode(text or ""), np.uint32(end)).astype("<u4")
-                for start in range(0, len(own), size):
-                    part = own[start : start + size]
-                    rows.append((doc, start, len(part), zlib.crc32(part.tobytes()), len(own)))
-                    if with_ids:
-                        ids.append(part.astype(np.int32))
-            columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(5)]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            if with_ids:
-                columns, names = [*columns, pa.array(ids, pa.list_(pa.int32()))], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            docs = batch.column(0).to_pylist()
+            for a, b in slices(text_bytes(batch.column(1))[1]):
+                ids, at = encode(batch.column(1).slice(a, b - a))
+                rows, parts = [], []
+                for doc, first, after in zip(docs[a:b], at, at[1:]):
+                    own = np.concatenate([ids[first:after], last])
+                    for start in range(0, len(own), size):
+                        part = own[start : start + size]
+                        rows.append((doc, start, len(part), zlib.crc32(part), len(own)))
+                        if with_ids:
+                            parts.append(part.astype(np.int32))
+                columns = [pa.array([r[k] for r in rows], pa.int64()) for k in range(5)]
+                if with_ids:
+                    columns.append(pa.array(parts, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, names=names + ["ids"] * with_ids)
 
     return run
 
