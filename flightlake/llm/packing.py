@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from flightlake.llm.words import slices, text_bytes
 #: Characters of text per group on average: about a thousand sequences.
 GROUP_CHARS = 8_000_000
 #: Distinct words whose ids one Python worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -36,37 +38,50 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words by number; the ids of word n are ids[end[n] : end[n + 1]]."""
+        self.words: dict[str, int] = {}
+        self.ids, self.end = array("I"), array("q", [0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's begin."""
         lists = pc.split_pattern(pc.replace_substring(texts.fill_null("").cast(pa.large_string()), "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in distinct if w not in self.words]
         if len(self.words) + len(new) > REMEMBERED:
-            self.words, new = {}, distinct
+            self._forget()
+            new = distinct
         for word, made in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(made.ids, np.uint32)
-        own = [self.words[w] for w in distinct]
-        width = np.fromiter(map(len, own), np.int64, len(own))
-        codes = words.indices.to_numpy(zero_copy_only=False)
-        made = width[codes]
+            self.words[word] = len(self.words)
+            self.ids.extend(made.ids)
+            self.end.append(len(self.ids))
+        number = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))
+        number = number[words.indices.to_numpy(zero_copy_only=False)]
+        # copies, since an array that numpy looks into cannot grow
+        known, after = np.array(self.ids, np.uint32), np.array(self.end, np.int64)
+        made = after[number + 1] - after[number]
         end = np.concatenate([[0], np.cumsum(made)])
-        # each word's ids lie together in the dictionary; they are gathered word by word
-        place = np.arange(end[-1]) + np.repeat((np.cumsum(width) - width)[codes] - end[:-1], made)
-        ids = np.concatenate([np.zeros(0, np.uint32), *own])[place]
+        ids = known[np.arange(end[-1]) + np.repeat(after[number] - end[:-1], made)]
         first = lists.offsets.to_numpy()
         return ids, end[first - first[0]]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return Encoder(definition)
+
+
 def _pieces(definition, end: int, size: int, with_ids: bool):
     """Arrow function: doc_id, text -> pieces of at most `size` tokens, all but a text's last one full."""
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, last = Encoder(definition.value), np.array([end], "<u4")
+        encode, last = _encoder(definition.value), np.array([end], "<u4")
         for batch in batches:
             docs = batch.column(0).to_pylist()
             for a, b in slices(text_bytes(batch.column(1))[1]):
