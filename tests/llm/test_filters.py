@@ -4,13 +4,14 @@ import base64
 import gzip
 import random
 import textwrap
+import time
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from flightlake.llm import language
+from flightlake.llm import language, secret_scan
 from flightlake.llm.decontaminate import benchmark_overlaps, decontaminate
 from flightlake.llm.host_quality import quality_verdicts, text_measures
 from flightlake.llm.licence_texts import NOTICES
@@ -174,3 +175,49 @@ def test_long_texts_and_batches_pool_like_their_parts():
         raw = np.frombuffer(text.encode(), np.uint8)
         pooled = model.pool(raw, np.array([0, len(raw)]))[0]
         assert best[k] == pooled.argmax() and score[k] == pytest.approx(pooled.max() / max(pooled.sum(), 1e-9), abs=1e-9)
+
+
+# made-up credentials for the tests below
+LOGIN = "password=correct-horse-42"
+
+
+def _inner(text: str) -> set:
+    return {kind for _, _, kind in scan(text)[1]}
+
+
+def test_secrets_are_found_through_any_number_of_layers():
+    packed = LOGIN.encode()
+    for _ in range(40):
+        packed = gzip.compress(packed)
+    assert _inner(base64.b64encode(packed).decode()) == {"encoded-assign"}
+    layered = LOGIN
+    for _ in range(12):
+        layered = base64.b64encode(layered.encode()).decode()
+    assert _inner(layered) == {"encoded-assign"}
+
+
+def test_secrets_anywhere_in_a_large_packed_part_are_found(monkeypatch):
+    rng = random.Random(2)
+    words = " ".join(f"w{rng.randrange(10**6)}" for _ in range(60_000))
+    monkeypatch.setattr(secret_scan, "CHUNK", 50_000)
+    inside = base64.b64encode(LOGIN.encode()).decode()
+    for at in (0, 49_990, 49_999, 200_000, len(words)):
+        for found in (LOGIN, inside):
+            packed = gzip.compress(gzip.compress((words[:at] + f" {found} " + words[at:]).encode()))
+            assert _inner(base64.b64encode(packed).decode()) == {"encoded-assign"}
+    assert not _inner(base64.b64encode(gzip.compress(words.encode())).decode())
+
+
+@pytest.mark.parametrize("before", ["https://example.org/", "path/", "v1-", "a_b+", "some/long/path/of-parts/"])
+def test_base64_behind_other_text_is_found(before):
+    coded = base64.b64encode(LOGIN.encode()).decode()
+    start = len("see " + before)
+    assert (start, start + len(coded), "encoded-assign") in scan(f"see {before}{coded} end")[1]
+
+
+def test_long_texts_without_blanks_take_time_in_proportion():
+    rng = random.Random(3)
+    for part in ("x" * 3_000_000 + "%", "%zz" * 1_000_000, "\\" * 2_000_000 + "u", base64.b64encode(rng.randbytes(2_000_000)).decode(), "/-_+" * 700_000):
+        began = time.monotonic()
+        assert _inner(part + " " + quote(LOGIN)) == {"encoded-assign"}
+        assert time.monotonic() - began < 60
