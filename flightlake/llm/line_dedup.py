@@ -33,10 +33,18 @@ def _masks() -> list[int]:
     return out
 
 
+#: White space at the edges of a line, such as the \r of a CRLF line end, is no part of it.
+WHITE = " \t\r\x0b\x0c"
+
+
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(WHITE))
+
+
 def _lines(documents: DataFrame) -> DataFrame:
-    """doc_id, pos, line for every line, blank edges and case removed; rows without text have none."""
+    """doc_id, pos, line for every line, white space at its edges and case removed; rows without text have none."""
     cut = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    return cut.withColumn("line", F.lower(F.trim("line")))
+    return cut.withColumn("line", F.lower(_bare(F.col("line"))))
 
 
 def _starts(units: Column) -> Column:
@@ -55,7 +63,7 @@ def _set(units: str) -> Column:
 
 def _count(lines: Column) -> Column:
     """Non-blank lines of an array of lines; none for null."""
-    return F.coalesce(F.size(F.filter(lines, lambda line: F.trim(line) != "")), F.lit(0))
+    return F.coalesce(F.size(F.filter(lines, lambda line: _bare(line) != "")), F.lit(0))
 
 
 def line_signatures(lines: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
 def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     """`documents` with `text` reduced to the lines that stay, plus n_lines and n_dropped (non-blank lines).
 
-    Of each component of similar lines, compared without case and blank edges, the first by (doc_id, line number)
+    Of each component of similar lines, compared without case and white space at their edges, the first by (doc_id, line number)
     stays. Blank lines stay. A null text stays null with 0 lines; a text that loses every line becomes empty. Rows
     that repeat a doc_id count as one document; rows with a null doc_id are left as they are. Other columns pass
     through, except that columns named n_lines and n_dropped are replaced.
@@ -136,13 +144,15 @@ def dedup_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
     kept = joined.groupBy(*group).agg(F.min("at").alias("at")).select("at.doc_id", "at.pos")
     blank = lines.where("line = ''").select("doc_id", "pos")
     stays = kept.unionByName(blank).groupBy("doc_id").agg(F.sort_array(F.collect_set("pos")).alias("stays"))
-    cut = documents.withColumn("_lines", F.split(F.col("text").cast("string"), "\n", -1))
-    out = cut.join(stays.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left")
-    left = F.transform(F.coalesce("stays", F.array().cast("array<int>")), lambda p: F.get("_lines", p))
-    text = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = out.withColumn("_text", text).withColumn("n_lines", _count(F.col("_lines")))
-    out = out.withColumn("n_dropped", F.col("n_lines") - _count(F.split("_text", "\n", -1)))
-    return out.withColumn("text", F.col("_text")).select(*documents.columns, "n_lines", "n_dropped")
+    # the row travels as one value, so that no column of it can clash with those made here
+    text = F.col("text").cast("string")
+    cut = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), text.alias("old"), F.split(text, "\n", -1).alias("lines"))
+    out = cut.join(stays, F.col("doc") == F.col("doc_id"), "left")
+    left = F.transform(F.coalesce("stays", F.array().cast("array<int>")), lambda p: F.get("lines", p))
+    text = F.when(F.col("doc").isNull() | F.col("old").isNull(), F.col("old")).otherwise(F.array_join(left, "\n"))
+    out = out.select("row", text.alias("text"), _count(F.col("lines")).alias("n_lines"))
+    kept = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns]
+    return out.select(*kept, "n_lines", (F.col("n_lines") - _count(F.split("text", "\n", -1))).alias("n_dropped"))
 
 
 def first_lines(documents: DataFrame) -> DataFrame:

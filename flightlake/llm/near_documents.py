@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from flightlake.llm.components import connected_components
 from flightlake.llm.sizing import small, without
 from flightlake.llm.words import shingle_hashes, shingle_sets, slices, text_bytes
+from flightlake.operators.ordering import sequence_rows
 from flightlake.session import stage
 
 COORDINATES = 64
@@ -242,11 +243,21 @@ def _confirmed_links(documents: DataFrame, signed: DataFrame, hoods: DataFrame,
 
 
 def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`documents` with one row left of each group of near duplicates: that with the smallest doc_id."""
-    found = stage(near_duplicates(documents, words, percent), "near_duplicates")
-    kept = without(documents, stage(found.where("not kept").select("doc_id"), "near_copies"))
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count()
-    if not repeated:
-        return kept
-    known = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return known.unionByName(kept.where("doc_id is null"))
+    """`documents` with one row left of each group of near duplicates: that with the smallest doc_id.
+
+    Where doc_ids repeat, texts are numbered in their order first, so different texts with one id are told apart. Rows
+    with a null doc_id and texts without words all stay, but for repeated rows with an id.
+    """
+    if not documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").limit(1).count():
+        return _first_of_each(documents, words, percent)
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("of"), F.xxhash64(F.col("text").cast("string")).alias("hash"), "text")
+    numbers = sequence_rows(rows.where("of is not null").select("of", "hash").distinct(), ["of", "hash"], "doc_id")
+    told = stage(rows.join(numbers, ["of", "hash"], "left").select("row", "doc_id", "text"), "numbered_texts")
+    left = stage(_first_of_each(told, words, percent), "told_apart")
+    left = left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.where("doc_id is null"))
+    return left.select(*[F.col("row").getField(c).alias(c) for c in documents.columns])
+
+
+def _first_of_each(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    copies = near_duplicates(documents, words, percent).where("not kept").select("doc_id")
+    return without(documents, stage(copies, "near_copies"))

@@ -73,7 +73,8 @@ def shard(documents: DataFrame, shards: int = 24, tolerance: float = 0.0005) ->
     before = Window.partitionBy("shard").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     pieces = keys.select(*_placed("key", cuts, bits)).groupBy("shard", "piece").count()
     pieces = stage(pieces.select("shard", "piece", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")), "pieces")
-    names = documents.columns
-    placed = documents.withColumn("_key", key).select(*names, "_key", *_placed("_key", cuts, bits))
-    numbered = placed.withColumn("_n", F.row_number().over(Window.partitionBy("shard", "piece").orderBy("_key")))
-    return numbered.join(F.broadcast(pieces), ["shard", "piece"]).select(*names, "shard", (F.col("first") + F.col("_n") - 1).alias("slot"))
+    # the row travels as one value, so that no column of it can clash with those made here
+    placed = documents.select(F.struct("*").alias("row"), key.alias("key")).select("row", "key", *_placed("key", cuts, bits))
+    numbered = placed.withColumn("n", F.row_number().over(Window.partitionBy("shard", "piece").orderBy("key")))
+    out = numbered.join(F.broadcast(pieces), ["shard", "piece"])
+    return out.select(*[F.col("row").getField(c).alias(c) for c in documents.columns], "shard", (F.col("first") + F.col("n") - 1).alias("slot"))

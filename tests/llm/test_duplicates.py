@@ -53,6 +53,21 @@ def test_one_of_each_keeps_one_of_repeated_rows_and_all_without_id(spark):
     assert one_of_each(df.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    one, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "ab")
+    rows = [(1, one, "x"), (1, other, "y"), (1, other, "y"), (2, one + " more", "z"), (3, None, None), (None, one, "n")]
+    out = one_of_each(spark.createDataFrame(rows, "doc_id long, text string, row string"))
+    got = [(r.doc_id, (r.text or "")[:2]) for r in out.collect()]
+    assert out.columns == ["doc_id", "text", "row"] and len(got) == 4
+    assert (1, "b0") in got and (3, "") in got and (None, "a0") in got and ((1, "a0") in got) != ((2, "a0") in got)
+
+
+def test_blank_lines_of_any_kind_stay(spark):
+    rows = [(1, "one line\r\n\r\n\t\r\nother\r\n", 1), (2, "one line\n\r\n \t\nnew", 2)]
+    out = dedup_lines(spark.createDataFrame(rows, "doc_id long, text string, stays int"))
+    assert sorted(map(tuple, out.collect())) == [(1, rows[0][1], 1, 2, 0), (2, "\r\n \t\nnew", 2, 2, 1)]
+
+
 def test_components_of_paths_loops_and_repeats(spark):
     edges = [(k + 1, k) for k in range(40)] + [(100, 101), (101, 100), (102, 101), (5, 5), (None, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -60,6 +60,13 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert shard(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_sharding_leaves_any_column_as_it_is(spark):
+    rows = [(k, f"t{k}", -k, k % 3, "p", 7) for k in range(50)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, first long, piece int, key string, n int")
+    out = shard(df, 3)
+    assert out.columns == [*df.columns, "shard", "slot"] and sorted(tuple(r)[:6] for r in out.collect()) == rows
+
+
 def _least(said: tuple) -> float:
     """Cheapest cost over every way to give the turns roles."""
     best = 1e9
