@@ -123,19 +123,13 @@ def capture_coverage(areas: DataFrame, captures: DataFrame, key: str = "site_id"
 def duplicate_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshots repeating an earlier snapshot's rounded bounds and exact payload, with the original id.
 
-    Payloads are compared through a 64-bit hash plus their length on the
-    shuffle, then confirmed byte for byte against the original's payload, so
-    large payloads never serve as a shuffle key.
+    Payloads are compared by their SHA-256, so only narrow rows cross the shuffle, however long the payloads are.
     """
-    keyed = _null_safe_key(snapshots, schemas.BOUNDS).withColumns(
-        {"_h": F.xxhash64("payload"), "_len": F.length("payload")}
-    )
-    group = [*_KEY, "_h", "_len"]
-    originals = keyed.groupBy(*group).agg(F.min("snapshot_id").alias("original_id"))
-    candidates = keyed.join(originals, group).where(F.col("snapshot_id") != F.col("original_id"))
-    payload_of = snapshots.select(F.col("snapshot_id").alias("original_id"), F.col("payload").alias("_orig_payload"))
-    confirmed = candidates.join(payload_of, "original_id").where(F.col("payload") == F.col("_orig_payload"))
-    return confirmed.select("snapshot_id", "original_id", "fetched_at")
+    narrow = snapshots.select("snapshot_id", "fetched_at", *schemas.BOUNDS, F.sha2("payload", 256).alias("_hash"))
+    keyed = _null_safe_key(narrow, schemas.BOUNDS)
+    group = [*_KEY, "_hash"]
+    originals = keyed.groupBy(*group).agg(F.min("snapshot_id").alias("original_id"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return keyed.join(originals, group).where(F.col("snapshot_id") != F.col("original_id")).select("snapshot_id", "original_id", "fetched_at")
 
 
 def capture_box_check(snapshots: DataFrame) -> DataFrame:
