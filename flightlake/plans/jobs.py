@@ -29,6 +29,7 @@ from flightlake.operators import traffic as TR
 from flightlake.operators import vectors as V
 from flightlake.operators.ordering import keep_last
 from flightlake.session import run_folder, stage
+from flightlake.sinks import audit
 from flightlake.sinks import loads as L
 from flightlake.sinks import store as K
 from flightlake.sources import reference as SR
@@ -292,6 +293,18 @@ def route_observations(spark: SparkSession, root: str) -> DataFrame:
     return RT.route_observations(flights, _stored_airports(spark, root), RT.route_pairs(_t(spark, root, "route_list")))
 
 
+def minute_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Position and altitude of every tracked aircraft at each whole minute of its flights."""
+    cleaned = V.project_vector_fields(V.valid_positions(_t(spark, root, "track_vectors")))
+    return FL.minute_positions(keep_last(cleaned, schemas.HISTORY_KEY, ["feed_file", "feed_pos"]))
+
+
+def turnarounds(spark: SparkSession, root: str) -> DataFrame:
+    """Every stop of a tracked aircraft on the ground, with its airport and the callsigns before and after."""
+    contacts = V.keep_last_vectors(V.valid_positions(_t(spark, root, "track_vectors")))
+    return FL.turnarounds(contacts, _stored_airports(spark, root).withColumnRenamed("id", "airport_id"))
+
+
 def reachable_airports(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
     """Every airport that the stored routes reach from `origin`, by default the airport nearest to the default site."""
     airports = _stored_airports(spark, root)
@@ -442,12 +455,16 @@ def rebuild_history_dates(spark: SparkSession, root: str, dates: Iterable[dt.dat
     rows = _snapshot_history_rows(spark, root, f"{work}/snapshot_quarantine", dates)
     rows.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.schema(schemas.HISTORY).parquet(staged_path)
-    present = {r[0] for r in staged.select("contact_date").distinct().collect()}
-    K.history_table(store).replace(staged)
-    K.empty_partitions(spark, K.table_path(store, "aircraft_vector"), schemas.HISTORY, "contact_date", [d for d in dates if d not in present])
+    K.replace_dates(staged, store, dates)
     return K.read_history(spark, store).where(F.col("contact_date").isin(dates))
 
 
+def audit_history(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Differences per date between the history in `store` and all landed snapshots; dates that differ are rebuilt."""
+    expected = _snapshot_history_rows(spark, root, f"{run_folder(spark, 'audit_history')}/snapshot_quarantine")
+    return audit.audit_history(expected, store)
+
+
 def upsert_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The history after merging the cleaned feed one UTC feed day at a time, in arrival order."""
     store = run_folder(spark, "upsert_vectors")

@@ -236,6 +236,14 @@ def read_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "aircraft_vector").select(*schemas.HISTORY_COLUMNS)
 
 
+def replace_dates(rows: DataFrame, root: str, dates: Sequence) -> None:
+    """Put `rows` of the history, a staged table, in the place of what is stored for `dates`; a date without rows is emptied."""
+    spark = rows.sparkSession
+    present = {r[0] for r in rows.select("contact_date").distinct().collect()}
+    history_table(root).replace(rows)
+    empty_partitions(spark, table_path(root, "aircraft_vector"), schemas.HISTORY, "contact_date", [d for d in dates if d not in present])
+
+
 def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, partition: str, values: Sequence) -> None:
     """Leave the given date partitions of the table at `path` empty (static partition overwrite).
 
