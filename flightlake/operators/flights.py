@@ -79,7 +79,7 @@ def flight_segments(points: DataFrame, gap_s: int = SEGMENT_GAP_S) -> DataFrame:
     )
 
 
-def _with_next(points: DataFrame, key: str, gap_s: int) -> DataFrame:
+def with_next(points: DataFrame, key: str, gap_s: int) -> DataFrame:
     """Add `following`, the next contact of `key` as a struct, or NULL where it is more than `gap_s` seconds away.
 
     Windows go by hour, not by key. The first `gap_s` seconds of an hour are also posted in the hour before, which is
@@ -104,7 +104,7 @@ def minute_positions(points: DataFrame, gap_s: int = SEGMENT_GAP_S) -> DataFrame
     t, then = F.col("last_contact"), F.col("following.last_contact")
     # minutes from this contact on and before the next one, which answers for its own second
     first, last = F.ceil(t / 60), F.ceil(F.coalesce(then, t + 1) / 60) - 1
-    minutes = _with_next(contacts, "icao", gap_s).withColumn("_minute", F.explode(F.when(first <= last, F.sequence(first, last))))
+    minutes = with_next(contacts, "icao", gap_s).withColumn("_minute", F.explode(F.when(first <= last, F.sequence(first, last))))
     second = F.col("_minute") * 60
     share = (second - t) / (then - t)
     latitude, longitude = between(F.col("latitude"), F.col("longitude"), F.col("following.latitude"), F.col("following.longitude"), share)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlake.functions import utc_date
 from flightlake.operators.areas import join_areas
+from flightlake.operators.flights import SEGMENT_GAP_S, with_next
 from flightlake.operators.ordering import keep_last
 from flightlake.operators.vectors import drop_unpositioned, transform_vectors
 
@@ -85,3 +86,28 @@ def hourly_load(near: DataFrame, key: str = "airport_id") -> DataFrame:
             F.count(F.lit(1)).alias("contacts"),
         )
     )
+
+
+def area_peaks(contacts: DataFrame, areas: DataFrame, gap_s: int = SEGMENT_GAP_S, key: str = "site_id") -> DataFrame:
+    """The busiest second of every area on each UTC day: key, contact_date, aircraft and peak_at, the earliest such second.
+
+    `contacts` holds one row per (icao24, last_contact) with a valid position. An aircraft stays in an area from contact
+    to contact as long as neighbouring ones lie inside and at most `gap_s` seconds apart. Days without a stay have no row.
+    """
+    day = 86400
+    steps = with_next(contacts.select("icao24", "last_contact", "latitude", "longitude"), "icao24", gap_s)
+    inside = join_areas(steps, areas)
+    then = F.col("following")
+    stays_on = then["latitude"].between(F.col("lat_min"), F.col("lat_max")) & then["longitude"].between(F.col("lon_min"), F.col("lon_max"))
+    # each contact answers for the seconds before the next one of its stay, so that no second of a stay counts twice
+    spans = inside.select(key, F.col("last_contact").alias("_from"), F.when(stays_on, then["last_contact"]).otherwise(F.col("last_contact") + 1).alias("_to"))
+    midnight = (F.floor(F.col("_from") / day) + 1) * day
+    pieces = F.when(F.col("_to") > midnight, F.array(F.struct("_from", midnight.alias("_to")), F.struct(midnight.alias("_from"), "_to")))
+    pieces = spans.select(key, F.explode(F.coalesce(pieces, F.array(F.struct("_from", "_to")))).alias("_piece"))
+    changes = F.array(F.struct(F.col("_piece._from").alias("at"), F.lit(1).alias("n")), F.struct(F.col("_piece._to").alias("at"), F.lit(-1).alias("n")))
+    changes = pieces.select(key, utc_date(F.col("_piece._from")).alias("contact_date"), F.explode(changes).alias("_change"))
+    # at most one row per second of a day reaches the window, however busy the area is
+    seconds = changes.groupBy(key, "contact_date", F.col("_change.at").alias("_at")).agg(F.sum("_change.n").alias("_n")).where("_n <> 0")
+    present = seconds.withColumn("_present", F.sum("_n").over(Window.partitionBy(key, "contact_date").orderBy("_at")))
+    peak = present.groupBy(key, "contact_date").agg(F.max(F.struct("_present", (-F.col("_at")).alias("_before"))).alias("_peak"))
+    return peak.select(key, "contact_date", F.col("_peak._present").alias("aircraft"), (-F.col("_peak._before")).alias("peak_at"))

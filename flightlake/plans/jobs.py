@@ -197,6 +197,13 @@ def site_traffic_approx(spark: SparkSession, root: str) -> DataFrame:
     return TR.approx_daily_traffic(_t(spark, root, "state_vectors"), areas)
 
 
+def site_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The most aircraft at once in the box of every valid site on each UTC day, and when that was first so."""
+    areas, _ = A.site_boxes(_sites(spark, root))
+    contacts = _t(spark, root, "state_vectors").unionByName(_t(spark, root, "track_vectors"))
+    return TR.area_peaks(V.keep_last_vectors(V.valid_positions(contacts)), areas)
+
+
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
     """Every aircraft's history split into flights at gaps of more than 20 minutes between contacts."""
     cleaned = transform_vectors(spark, root)
