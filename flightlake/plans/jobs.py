@@ -22,6 +22,7 @@ from flightlake.functions import utc_date
 from flightlake.operators import areas as A
 from flightlake.operators import captures as C
 from flightlake.operators import flights as FL
+from flightlake.operators import landings as LD
 from flightlake.operators import reference as R
 from flightlake.operators import routes as RT
 from flightlake.operators import separation as SP
@@ -312,6 +313,23 @@ def turnarounds(spark: SparkSession, root: str) -> DataFrame:
     return FL.turnarounds(contacts, _stored_airports(spark, root).withColumnRenamed("id", "airport_id"))
 
 
+def landing_estimates(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2024, 3, 8, tzinfo=dt.timezone.utc), keep: str | None = None, use: str | None = None, lists: str | None = None) -> DataFrame:
+    """Estimated seconds to landing of every tracked contact in the air from `cut` on, learned from those before it.
+
+    The learned model is kept in the folder `keep`, by default a new one. A later call with `use=` that folder learns
+    nothing and uses it. The mean error, beside that of the median, goes to the list landing_errors.
+    """
+    second = int(cut.timestamp())
+    airborne = stage(LD.with_landings(V.keep_last_vectors(V.valid_positions(_t(spark, root, "track_vectors")))), "airborne")
+    if use is None:
+        use = keep or f"{run_folder(spark, 'landing_model')}/model"
+        LD.learn_landings(airborne, second).write.mode("overwrite").parquet(use)
+    model = spark.read.parquet(use)
+    estimates = stage(LD.estimate_landings(airborne, model, second), "landing_estimates")
+    _list_aside(LD.landing_errors(estimates, model), lists, "landing_errors")
+    return estimates.drop("landed")
+
+
 def reachable_airports(spark: SparkSession, root: str, origin: str | None = None) -> DataFrame:
     """Every airport that the stored routes reach from `origin`, by default the airport nearest to the default site."""
     airports = _stored_airports(spark, root)
