@@ -8,6 +8,7 @@ from flightlake.llm import near_documents
 from flightlake.llm.components import connected_components
 from flightlake.llm.line_dedup import dedup_lines, first_lines
 from flightlake.llm.near_documents import near_duplicates, one_of_each
+from flightlake.session import stage
 from tests.llm.brute import grouped, shingles
 
 ODD = [None, "", " \n\t ", "one", "One", "two words", "a b c d", "A b\tc\nd", "é ß   x 😀"]
@@ -46,6 +47,13 @@ def test_cut_neighbourhoods_and_long_lists_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(df).collect()} == want
 
 
+def test_postings_move_without_signatures(spark, monkeypatch):
+    staged = {}
+    monkeypatch.setattr(near_documents, "stage", lambda df, name: staged.setdefault(name, stage(df, name)))
+    near_duplicates(spark.createDataFrame(list(enumerate(_copies(random.Random(4), 3, 4, 60))), "doc_id long, text string"))
+    assert {t for _, t in staged["postings"].dtypes} == {"bigint"}
+
+
 def test_one_of_each_keeps_one_of_repeated_rows_and_all_without_id(spark):
     text = " ".join(f"w{k}" for k in range(40))
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, text), (3, None), (4, None)], "doc_id long, text string")
