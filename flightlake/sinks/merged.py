@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,9 +47,21 @@ class KeyedTable:
         marked = rows.select(*self.schema.names, F.lit(merged).alias(MERGED)).hint("rebalance", self.partition)
         marked.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.path)
 
-    def append(self, batch: DataFrame) -> None:
-        """Merge a batch: its last arrival of each key is appended."""
-        self._write(keep_last(batch.select(*self.schema.names), self.keys, self.order()), False, "append")
+    def _empty(self, spark: SparkSession) -> bool:
+        try:
+            return self.arrivals(spark).isEmpty()
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return True
+            raise
+
+    def append(self, batch: DataFrame, settle: bool = False) -> None:
+        """Merge a batch: its last arrival of each key is appended.
+
+        With `settle`, the first rows of an empty table count as compacted, since they hold each key once.
+        """
+        first = settle and self._empty(batch.sparkSession)
+        self._write(keep_last(batch.select(*self.schema.names), self.keys, self.order()), first, "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Put `rows`, one per key, in the place of the partitions they belong to; other partitions stay."""

@@ -221,9 +221,12 @@ def history_rows(cleaned: DataFrame, order: Sequence[str] = ("feed_file", "feed_
     )
 
 
-def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos")) -> None:
-    """Merge cleaned, tagged vectors into the history by (icao, last_contact); the latest arrival of a key counts."""
-    history_table(root).append(history_rows(cleaned, order))
+def upsert_vectors(cleaned: DataFrame, root: str, order: Sequence[str] = ("feed_file", "feed_pos"), settle: bool = False) -> None:
+    """Merge cleaned, tagged vectors into the history by (icao, last_contact); the latest arrival of a key counts.
+
+    With `settle`, what an empty history gets first counts as compacted.
+    """
+    history_table(root).append(history_rows(cleaned, order), settle)
 
 
 def compact_history(spark: SparkSession, root: str, share: float = COMPACT_SHARE) -> list:

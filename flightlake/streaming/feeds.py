@@ -77,7 +77,7 @@ def stream_upsert_vectors(feed: DataFrame, airlines: DataFrame, store: str, chec
     """Merge the cleaned feed into the vector history of `store`, one merge per micro-batch."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_vectors(transform_vectors(batch, airlines), store)
+        upsert_vectors(transform_vectors(batch, airlines), store, settle=True)
         if compaction_due(batch_id):
             compact_history(batch.sparkSession, store)
 
@@ -97,7 +97,7 @@ def stream_area_watch(feed: DataFrame, areas: DataFrame, airlines: DataFrame, ou
             near.withColumn("contact_date", utc_date(F.col("last_contact")))
             .withColumnsRenamed({"feed_file": "src_file", "feed_pos": "src_pos"})
         )
-        watch_table(output).append(rows)
+        watch_table(output).append(rows, settle=True)
         if compaction_due(batch_id):
             watch_table(output).compact(batch.sparkSession)
 
@@ -126,7 +126,7 @@ def ingest_incremental(snapshots: DataFrame, airlines: DataFrame, store: str, qu
                 .parquet(quarantine)
             )
             cleaned = transform_vectors(explode_vectors(parsed, ["snapshot_id"]), airlines, keep=("snapshot_id", "pos"))
-            upsert_vectors(cleaned, store, order=("snapshot_id", "pos"))
+            upsert_vectors(cleaned, store, order=("snapshot_id", "pos"), settle=True)
             if compaction_due(batch_id):
                 compact_history(batch.sparkSession, store)
         finally:

@@ -4,9 +4,11 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flightlake import schemas
 from flightlake.sinks import store as K
+from flightlake.sinks.merged import MERGED, KeyedTable
 
 DAY = 86400
 MAR5 = 1709596800  # 2024-03-05 00:00 UTC
@@ -122,3 +124,14 @@ def test_empty_partitions_clears_only_given_dates(spark, tmp):
     K.upsert_vectors(_cleaned(spark, [("f", 0, "a", "A", MAR5, 1.0), ("f", 1, "a", "A", MAR5 + DAY, 1.0)]), tmp)
     K.empty_partitions(spark, K.table_path(tmp, "aircraft_vector"), schemas.HISTORY, "contact_date", [dt.date(2024, 3, 5)])
     assert [d for (_, _, d) in _history(spark, tmp).values()] == [dt.date(2024, 3, 6)]
+
+
+def test_first_rows_of_an_empty_table_need_no_resolving(spark, tmp):
+    schema = T.StructType.fromDDL("k long, day long, src_file string, src_pos int")
+    table = KeyedTable(f"{tmp}/keyed", schema, ("k",), K.arrival_order, "day")
+    rows = lambda *values: spark.createDataFrame(values, schema)
+    table.append(rows((1, 1, "a", 1), (1, 1, "a", 2), (2, 2, "a", 3)), settle=True)
+    assert table.arrivals(spark).where(MERGED).count() == 2
+    table.append(rows((1, 1, "b", 1)), settle=True)
+    assert table.arrivals(spark).where(f"not {MERGED}").count() == 1
+    assert sorted(tuple(r) for r in table.read(spark).select("k", "src_file", "src_pos").collect()) == [(1, "b", 1), (2, "a", 3)]
