@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from flightlake.llm import near_documents
+from flightlake.llm import line_dedup, near_documents
 from flightlake.llm.components import connected_components
 from flightlake.llm.line_dedup import dedup_lines, first_lines
 from flightlake.llm.near_documents import near_duplicates, one_of_each
@@ -102,6 +102,19 @@ def test_line_dedup_equals_brute_force(spark):
         assert r.n_lines == sum(bool(x.strip(" ")) for x in (old or "").split("\n"))
 
 
+def test_half_alike_lines_are_not_compared_in_full(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(line_dedup, "stage", lambda df, name: staged.append((name, stage(df, name))) or staged[-1][1])
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(50)]
+    lines = [" ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.2 else w for w in base) for _ in range(60)]
+    out = dedup_lines(spark.createDataFrame(list(enumerate([" ".join(base)] * 3 + lines)), "doc_id long, text string"))
+    sets = {k: {x[p : p + 7] for p in range(len(x) - 6)} for k, x in enumerate([" ".join(base), *lines])}
+    assert out.where("n_dropped = 0").count() == len(set(grouped(sets).values()))
+    _, *rest = [df for name, df in staged if name == "line_pairs"]
+    assert rest and all(df.count() <= len(lines) for df in rest)
+
+
 def test_first_lines_drops_only_texts_that_lost_every_line(spark):
     df = spark.createDataFrame([(1, "same line", "a"), (2, "same line", "b"), (3, "", "c"), (4, None, "d"), (None, "same line", "e")], "doc_id long, text string, lang string")
     out = first_lines(df)
