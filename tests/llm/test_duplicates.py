@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from flightlake.llm import line_dedup, near_documents
@@ -47,6 +48,18 @@ def test_cut_neighbourhoods_and_long_lists_lose_no_link(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(df).collect()} == want
 
 
+def test_full_sets_are_compared_only_where_bitmaps_allow(monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(120)]
+    texts = [" ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.1 else w for w in base) for _ in range(80)] + [" ".join(base)] * 2
+    rows = len(texts)
+    table = pa.table({"hood": [1] * rows, "block": [0] * rows, "id": range(rows), "visits": [k % 2 == 1 for k in range(rows)], "text": texts})
+    compared, shared = [], near_documents._shared
+    monkeypatch.setattr(near_documents, "_shared", lambda *args: compared.extend(args[3]) or shared(*args))
+    links = near_documents._linker(4, 80)(table).to_pylist()
+    assert {"a": rows - 2, "b": rows - 1} in links and len(compared) < rows
+
+
 def test_postings_move_without_signatures(spark, monkeypatch):
     staged = {}
     monkeypatch.setattr(near_documents, "stage", lambda df, name: staged.setdefault(name, stage(df, name)))
