@@ -128,6 +128,19 @@ def test_half_alike_lines_are_not_compared_in_full(spark, monkeypatch):
     assert rest and all(df.count() <= len(lines) for df in rest)
 
 
+def test_long_lines_are_told_apart_by_their_bitmaps(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(line_dedup, "stage", lambda df, name: staged.append((name, stage(df, name))) or staged[-1][1])
+    rng = random.Random(9)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+    lines = [" ".join(f"x{rng.randrange(10**6)}" if rng.random() < 0.1 else w for w in base) for _ in range(60)]
+    out = dedup_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    want = grouped({k: {x[p : p + 7] for p in range(len(x) - 6)} for k, x in enumerate(lines)})
+    assert {r.doc_id for r in out.where("n_dropped = 0").collect()} == set(want.values())
+    _, *rest = [df for name, df in staged if name == "line_pairs"]
+    assert rest and all(df.count() <= len(lines) for df in rest)
+
+
 def test_first_lines_drops_only_texts_that_lost_every_line(spark):
     df = spark.createDataFrame([(1, "same line", "a"), (2, "same line", "b"), (3, "", "c"), (4, None, "d"), (None, "same line", "e")], "doc_id long, text string, lang string")
     out = first_lines(df)
