@@ -141,6 +141,28 @@ def test_long_lines_are_told_apart_by_their_bitmaps(spark, monkeypatch):
     assert rest and all(df.count() <= len(lines) for df in rest)
 
 
+def test_texts_do_not_move_to_lose_their_lines(spark):
+    df = spark.createDataFrame([(1, "one\ntwo", 7), (2, "two\n\nthree", 8), (2, "two\n\nthree", 9), (3, None, 9)], "doc_id long, text string, row int")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = dedup_lines(df)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, out.collect()), key=lambda r: (r[0], r[2]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+    assert got == [(1, "one\ntwo", 7, 2, 0), (2, "\nthree", 8, 2, 1), (2, "\nthree", 9, 2, 1), (3, None, 9, 0, 0)]
+
+
+def test_signatures_cover_every_shingle_of_lines_of_any_length(spark):
+    lines = ["", "a", "seven77", "eight888", "nine 9999", "ten 101010", "eleven 1111", "é😀 twelve 12", "x" * 50]
+    got = line_dedup.line_signatures(spark.createDataFrame([(x,) for x in lines + lines[3:5]], "line string")).collect()
+    assert sorted(r.seen for r in got) == [1] * (len(lines) - 2) + [2, 2]
+    sets = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) id", "line").withColumn("x", line_dedup._set("line")).collect()
+    want = {r.id: [min(x ^ m for x in r.x) for m in line_dedup._masks()] for r in sets}
+    assert {r.id: [r[f"m{k}"] for k in range(line_dedup.HASHES)] for r in got} == want
+
+
 def test_first_lines_drops_only_texts_that_lost_every_line(spark):
     df = spark.createDataFrame([(1, "same line", "a"), (2, "same line", "b"), (3, "", "c"), (4, None, "d"), (None, "same line", "e")], "doc_id long, text string, lang string")
     out = first_lines(df)
